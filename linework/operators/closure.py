@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linework.operators.joins import hot_keys, salted_join
 from linework.session import cut_lineage
 
 
@@ -29,11 +30,13 @@ def transitive_closure(edges: DataFrame, src: str = "child", dst: str = "parent"
     )
     frontier = known
     depth = 1
+    # Nodes with a large share of incoming edges (shared ancestors) are the hot
+    # keys of every frontier join; they are found once and salted each round.
+    hot = hot_keys(step, "ancestor")
     while max_depth is None or depth < max_depth:
         depth += 1
         reached = (
-            frontier.select("descendant", F.col("ancestor").alias("_via"))
-            .join(step, "_via")
+            salted_join(frontier.select("descendant", F.col("ancestor").alias("_via")), step, "_via", hot)
             .select("descendant", "ancestor")
             .distinct()
         )

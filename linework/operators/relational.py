@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linework.operators.joins import hot_keys, salted_join
+
 
 def difference(r: DataFrame, s: DataFrame) -> DataFrame:
     """Distinct rows of ``r`` that never occur in ``s`` (``EXCEPT DISTINCT``).
@@ -25,9 +27,10 @@ def two_hop(pairs: DataFrame, src: str = "child", dst: str = "parent",
     """One row per path ``a -> b -> c`` over the edge set ``pairs``: (a, c).
 
     A pair reached through two middle nodes appears twice; a two-cycle
-    ``a -> b -> a`` gives ``(a, a)``.  Adaptive execution splits a middle
-    node with very many incoming edges across several tasks.
+    ``a -> b -> a`` gives ``(a, a)``.  A middle node with a large share of
+    all incoming edges (a common ancestor) is salted over several tasks.
     """
     first = pairs.select(F.col(src).alias("_a"), F.col(dst).alias("_mid"))
     second = pairs.select(F.col(src).alias("_mid"), F.col(dst).alias("_c"))
-    return first.join(second, "_mid").select(F.col("_a").alias(out[0]), F.col("_c").alias(out[1]))
+    hot = hot_keys(first, "_mid")
+    return salted_join(first, second, "_mid", hot).select(F.col("_a").alias(out[0]), F.col("_c").alias(out[1]))

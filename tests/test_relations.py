@@ -98,3 +98,16 @@ def test_grandparent_job_and_closure_sql(spark, small, tmp_path):
     assert_matches_sql(got, small, kinship.GRANDPARENT_PATHS_SQL)
     assert_matches_sql(kinship.ancestor_closure(spark, small), small, kinship.ANCESTOR_CLOSURE_SQL)
     assert_matches_sql(kinship.ancestor_depth_profile(spark, small), small, kinship.ANCESTOR_DEPTH_PROFILE_SQL)
+
+
+def test_hot_middle_node_is_salted_and_exact(spark):
+    from linework.operators.joins import hot_keys
+
+    # A third of all pairs share one parent, which also has parents of its own.
+    pairs = [(f"c{i}", "root") for i in range(300)] + [("root", "g1"), ("root", "g2")]
+    pairs += [(f"x{i}", f"c{i % 50}") for i in range(600)]
+    df = pairs_df(spark, pairs)
+    assert "root" in hot_keys(df, "parent")
+    want = [(a, c) for a, b in pairs for b2, c in pairs if b == b2]
+    assert bag(two_hop(df).collect()) == bag(want)
+    assert bag(transitive_closure(df).collect()) == brute_closure(pairs)
