@@ -120,3 +120,40 @@ def connected_components(edges: DataFrame, vertices: DataFrame,
     return vertices.select("id").join(roots, "id", "left").select(
         "id", F.coalesce(F.col("_root"), F.col("id")).alias("component")
     )
+
+
+def propagate_min(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round of label propagation: each vertex takes the least of its label and its neighbours'.
+
+    ``edges`` (src, dst) should be symmetric; ``labels`` is (id, component).
+    """
+    sent = edges.join(labels.withColumnRenamed("id", "src"), "src").groupBy(
+        F.col("dst").alias("id")).agg(F.min("component").alias("_in"))
+    return labels.join(sent, "id", "left").select(
+        "id", F.least(F.col("component"), F.coalesce(F.col("_in"), F.col("component"))).alias("component"))
+
+
+def compare_snapshots(old: DataFrame, new: DataFrame, key: str, value: str, tol: float | None = None) -> DataFrame:
+    """n_rows (keys in either) and n_unchanged (equal, or moved by less than ``tol``).
+
+    A key present in only one snapshot counts as changed.
+    """
+    joined = old.select(key, F.col(value).alias("_old")).join(new.select(key, F.col(value).alias("_new")), key, "full")
+    same = (F.col("_old") == F.col("_new")) if tol is None else (F.abs(F.col("_new") - F.col("_old")) < F.lit(tol))
+    return joined.agg(F.count("*").alias("n_rows"), F.count_if(F.coalesce(same, F.lit(False))).alias("n_unchanged"))
+
+
+def euler_circuit(edges: DataFrame, components: DataFrame) -> DataFrame:
+    """n_odd, all_even, connected and has_circuit of a multigraph and its component labels."""
+    parity = end_degrees(edges).agg(F.count_if(F.col("degree") % 2 != 0).alias("n_odd"))
+    comps = components.agg(F.count_distinct("component").alias("n_components"))
+    stacked = parity.select("n_odd", F.lit(None).cast("bigint").alias("n_components")).unionByName(
+        comps.select(F.lit(None).cast("bigint").alias("n_odd"), "n_components"))
+    row = stacked.agg(F.coalesce(F.max("n_odd"), F.lit(0)).alias("n_odd"),
+                      F.coalesce(F.max("n_components"), F.lit(0)).alias("n_components"))
+    return row.select(
+        "n_odd",
+        (F.col("n_odd") == 0).alias("all_even"),
+        (F.col("n_components") <= 1).alias("connected"),
+        ((F.col("n_odd") == 0) & (F.col("n_components") <= 1)).alias("has_circuit"),
+    )

@@ -98,7 +98,7 @@ class RankState:
 
 
 def iterate(graph: DataFrame, n_vertices: int, start_round: int = 0, max_rounds: int = 20,
-            tol: float = 1e-6, damping: float = DAMPING, on_round=None) -> RankState:
+            tol: float = 1e-6, damping: float = DAMPING, on_round=None, teleport: float = TELEPORT) -> RankState:
     """Run rounds ``start_round + 1 ..`` until every vertex moves by less than ``tol``.
 
     ``on_round(round_number, graph)`` is called with each round's checkpointed
@@ -110,7 +110,7 @@ def iterate(graph: DataFrame, n_vertices: int, start_round: int = 0, max_rounds:
     current = graph.select("page", "links", "rank")
     while rounds < max_rounds:
         rounds += 1
-        current = cut_lineage(step(current, n_vertices, damping))
+        current = cut_lineage(step(current, n_vertices, damping, teleport))
         if on_round is not None:
             on_round(rounds, current)
         largest = current.agg(F.max("delta")).first()[0]
@@ -138,3 +138,20 @@ def parse_ranked_graph(lines: DataFrame, col: str = "line") -> DataFrame:
         F.when(rank_text == "null", F.lit(None)).otherwise(rank_text.cast("double")).cast("double").alias("rank"),
         F.slice(parts, 3, 1 << 30).alias("links"),
     )
+
+
+def pagerank(links: DataFrame, ranks: DataFrame | None = None, n_pages: int | None = None,
+             damping: float = DAMPING, tol: float = 1e-6, max_iter: int = 20) -> RankState:
+    """PageRank from link lists (page, links) and optional initial ranks (page, rank).
+
+    Without ``ranks`` every page with a link line starts at 1.0; ``n_pages``
+    defaults to the number of vertices.
+    """
+    from linework.session import cut_lineage
+
+    if ranks is None:
+        ranks = links.select("page", F.lit(1.0).alias("rank"))
+    graph = cut_lineage(initial_graph(links, ranks))
+    n = n_pages if n_pages is not None else graph.count()
+    teleport = TELEPORT if damping == DAMPING else 1.0 - damping
+    return iterate(graph, n, 0, max_iter, tol, damping, teleport=teleport)

@@ -60,20 +60,7 @@ def road_components(spark: SparkSession, roads: DataFrame) -> DataFrame:
 def euler_circuit_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """n_odd, all_even, connected and has_circuit for the whole road network."""
     roads = parse_road_edges(spark, tables_dir)
-    labels = road_components(spark, roads)
-    parity = degree_parity(ops.end_degrees(roads))
-    # Both sides are single aggregate rows; stack them and fold into one row.
-    parts = parity.select("n_odd", F.lit(None).cast("bigint").alias("n_components")).unionByName(
-        labels.agg(F.lit(None).cast("bigint").alias("n_odd"), F.count_distinct("component").alias("n_components"))
-    )
-    row = parts.agg(F.coalesce(F.max("n_odd"), F.lit(0)).alias("n_odd"),
-                    F.coalesce(F.max("n_components"), F.lit(0)).alias("n_components"))
-    return row.select(
-        "n_odd",
-        (F.col("n_odd") == 0).alias("all_even"),
-        (F.col("n_components") <= 1).alias("connected"),
-        ((F.col("n_odd") == 0) & (F.col("n_components") <= 1)).alias("has_circuit"),
-    )
+    return ops.euler_circuit(roads, road_components(spark, roads))
 
 
 def road_component_euler(spark: SparkSession, tables_dir: str) -> DataFrame:
