@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linework.operators.closure import transitive_closure
 from linework.operators.relational import two_hop
 from linework.plans.common import output_folder, store
+from linework.session import cut_lineage
 from linework.sources import parse
 from linework.sources.tables import load_table
 from linework.sources.text import delimited, write_lines
@@ -23,8 +24,12 @@ def parse_kinship_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kinship_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The distinct (child, parent) pairs."""
-    return parse_kinship_pairs(spark, tables_dir).select("child", "parent").distinct()
+    """The distinct (child, parent) pairs, stored once in the checkpoint folder.
+
+    Every job here reads them several times (hot-key detection and both sides
+    of a self-join), so they are computed once and read back.
+    """
+    return cut_lineage(parse_kinship_pairs(spark, tables_dir).select("child", "parent").distinct())
 
 
 def grandparent_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,3 +112,23 @@ ANCESTOR_DEPTH_PROFILE_SQL = f"""
 SELECT descendant AS person, count(*)::BIGINT AS n_ancestors, max(depth) AS max_depth
 FROM ({ANCESTOR_CLOSURE_SQL}) GROUP BY 1
 """
+
+
+def reversed_kinship_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs listed both ways, ``a b`` and ``b a``: each a two-cycle, so a bad record.
+
+    One row per unordered pair: person_a (the smaller name in binary order),
+    person_b.  A self-pair ``a a`` counts as reversed with itself.
+    """
+    pairs = kinship_pairs(spark, tables_dir)
+    flipped = pairs.select(F.col("parent").alias("child"), F.col("child").alias("parent"))
+    both = pairs.join(flipped, ["child", "parent"], "left_semi")
+    return both.where(F.col("child") <= F.col("parent")).select(
+        F.col("child").alias("person_a"), F.col("parent").alias("person_b"))
+
+
+REVERSED_KINSHIP_PAIRS_SQL = f"""
+WITH p AS (SELECT DISTINCT child, parent FROM ({KINSHIP_PAIRS_SQL}))
+SELECT a.child AS person_a, a.parent AS person_b FROM p a JOIN p b ON a.child = b.parent AND a.parent = b.child
+WHERE a.child <= a.parent
+"""

@@ -67,3 +67,27 @@ FROM parts
 WHERE len(p) = 2 AND p[1] <> '' AND regexp_full_match(rtrim(p[2], ' '), '[+-]?[0-9]+')
   AND TRY_CAST(rtrim(p[2], ' ') AS BIGINT) IS NOT NULL
 """
+
+
+def outstanding_loans_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outstanding loan lines per book id, for lines whose book id parses.
+
+    The book id is the text after the single tab, trailing spaces removed;
+    lines without a valid id are left out.  Course textbooks, borrowed
+    everywhere, are the hot keys here, and the count is partially aggregated.
+    """
+    from linework.functions.numbers import as_long
+
+    lines = outstanding_lines(load_table(spark, tables_dir, "loan_lines"))
+    parts = F.split(F.col("line"), "\t")
+    book = F.when(F.size(parts) == 2, as_long(F.regexp_replace(F.get(parts, 1), " +$", "")))
+    return lines.select(book.alias("book_id")).where(F.col("book_id").isNotNull()).groupBy("book_id").agg(
+        F.count("*").alias("n_outstanding"))
+
+
+OUTSTANDING_LOANS_PER_BOOK_SQL = f"""
+WITH d AS ({LOAN_DIFFERENCE_SQL}), p AS (SELECT string_split(line, chr(9)) AS p FROM d)
+SELECT CAST(rtrim(p[2], ' ') AS BIGINT) AS book_id, count(*)::BIGINT AS n_outstanding FROM p
+WHERE len(p) = 2 AND regexp_full_match(rtrim(p[2], ' '), '[+-]?[0-9]+') AND TRY_CAST(rtrim(p[2], ' ') AS BIGINT) IS NOT NULL
+GROUP BY 1
+"""

@@ -70,9 +70,10 @@ def test_closure_matches_breadth_first_search(spark, small):
     assert got == brute_closure(pairs)
 
 
-@pytest.mark.parametrize("name", ["outstanding_loans_per_student", "parse_loan_records"])
+@pytest.mark.parametrize("name", ["outstanding_loans_per_student", "outstanding_loans_per_book", "parse_loan_records"])
 def test_loan_queries_match_sql(spark, medium, odd, name):
     sql = {"outstanding_loans_per_student": loans.OUTSTANDING_LOANS_PER_STUDENT_SQL,
+           "outstanding_loans_per_book": loans.OUTSTANDING_LOANS_PER_BOOK_SQL,
            "parse_loan_records": loans.PARSE_LOAN_RECORDS_SQL}[name]
     for tables in (medium, odd):
         assert_matches_sql(getattr(loans, name)(spark, tables), tables, sql)
@@ -85,9 +86,11 @@ def test_loan_difference_job_writes_lines(spark, odd, tmp_path):
     assert bag(spark.read.text(f"{out}/text").collect()) == bag(got.collect())
 
 
-@pytest.mark.parametrize("name", ["parse_kinship_pairs", "distinct_grandparent_pairs", "grandparent_counts"])
+@pytest.mark.parametrize("name", ["parse_kinship_pairs", "distinct_grandparent_pairs", "grandparent_counts",
+                                  "reversed_kinship_pairs"])
 def test_kinship_queries_match_sql(spark, medium, name):
     sql = {"parse_kinship_pairs": kinship.KINSHIP_PAIRS_SQL,
+           "reversed_kinship_pairs": kinship.REVERSED_KINSHIP_PAIRS_SQL,
            "distinct_grandparent_pairs": kinship.DISTINCT_GRANDPARENT_PAIRS_SQL,
            "grandparent_counts": kinship.GRANDPARENT_COUNTS_SQL}[name]
     assert_matches_sql(getattr(kinship, name)(spark, medium), medium, sql)
