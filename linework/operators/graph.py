@@ -15,6 +15,8 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linework.operators.joins import hot_keys, salted_join
+
 
 def symmetric_edges(adjacency: DataFrame, vertex: str = "vertex", neighbours: str = "neighbours",
                     loops_for_heads: bool = True) -> DataFrame:
@@ -58,25 +60,31 @@ def _oriented(edges: DataFrame) -> DataFrame:
     ).where(F.col("hi") != F.col("lo")).distinct()
 
 
-def large_star(e: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of ``u`` to the smallest of ``u`` and its neighbours."""
-    both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
+
+
+def large_star(e: DataFrame, hot: list | None = None) -> DataFrame:
+    """Connect every larger neighbour of ``u`` to the smallest of ``u`` and its neighbours.
+
+    ``hot`` vertices (very high degree) are salted across tasks in the join.
+    """
+    both = _both_ways(e)
     m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (
-        both.where(F.col("v") > F.col("u"))
-        .join(m, "u")
+        salted_join(both.where(F.col("v") > F.col("u")), m, "u", hot or [])
         .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         .distinct()
     )
 
 
-def small_star(e: DataFrame) -> DataFrame:
+def small_star(e: DataFrame, hot: list | None = None) -> DataFrame:
     """Connect ``u`` and its smaller neighbours to the smallest of them."""
-    m = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
-    spokes = e.join(m, e["hi"] == m["u"]).select(F.col("lo").alias("a"), F.col("m").alias("b"))
-    centre = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    m = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    spokes = salted_join(e, m, "hi", hot or []).select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    centre = m.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return (
         spokes.unionByName(centre)
         .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
@@ -111,7 +119,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame,
         if r >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         r += 1
-        nxt = save_round(r, small_star(large_star(e)))
+        hot = hot_keys(_both_ways(e), "u")
+        nxt = save_round(r, small_star(large_star(e, hot), hot))
         if _same_edges(e, nxt):
             e = nxt
             break

@@ -110,3 +110,11 @@ def test_road_queries(spark, medium, odd, tmp_path):
         assert r.n_colleges == len(members)
         assert r.n_roads == sum(1 for a, _ in edges if a in members)
         assert r.n_odd == sum(deg[v] % 2 for v in members)
+
+
+def test_components_with_a_hub_vertex(spark, tmp_path):
+    # Vertex 1 is a neighbour of a third of all vertices; the rest form long paths.
+    rows = [(v, [1, v + 1]) if v % 3 == 0 else (v, [v + 1]) for v in range(2, 400)] + [(500, [501]), (502, [])]
+    got = components(spark, rows, tmp_path)
+    verts = {v for v, n in rows} | {x for _, n in rows for x in n}
+    assert got == union_find([(v, x) for v, n in rows for x in n], verts)
