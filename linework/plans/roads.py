@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators import graph as ops
+from linework.operators.joins import hot_keys, salted_join
 from linework.plans.common import output_folder, store
 from linework.plans.graphs import components_in
 from linework.session import work_dir
@@ -70,9 +71,10 @@ def road_component_euler(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_college = ops.end_degrees(roads).join(labels, "id").groupBy("component").agg(
         F.count("*").alias("n_colleges"), F.count_if(F.col("degree") % 2 != 0).alias("n_odd")
     )
-    per_road = roads.join(labels, roads["src"] == labels["id"]).groupBy("component").agg(
-        F.count("*").alias("n_roads")
-    )
+    # Hub colleges end a large share of all roads: salt them in the join.
+    ends = roads.select("src")
+    per_road = salted_join(ends, labels.withColumnRenamed("id", "src"), "src", hot_keys(ends, "src")).groupBy(
+        "component").agg(F.count("*").alias("n_roads"))
     return per_college.join(per_road, "component").select(
         "component", "n_colleges", "n_roads", "n_odd", (F.col("n_odd") == 0).alias("has_circuit")
     )
