@@ -8,6 +8,8 @@ stays the same size however many rounds the graph needs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,13 @@ def transitive_closure(edges: DataFrame, src: str = "child", dst: str = "parent"
     """
     step = edges.select(F.col(src).alias("_via"), F.col(dst).alias("ancestor")).distinct()
     step = cut_lineage(step)
-    known = cut_lineage(
+    first = cut_lineage(
         step.select(F.col("_via").alias("descendant"), "ancestor", F.lit(1).alias("depth"))
     )
-    frontier = known
+    # Pairs found so far, one stored table per round: each round adds a table
+    # rather than rewriting everything known.
+    parts = [first]
+    frontier = first
     depth = 1
     # Nodes with a large share of incoming edges (shared ancestors) are the hot
     # keys of every frontier join; they are found once and salted each round.
@@ -40,10 +45,11 @@ def transitive_closure(edges: DataFrame, src: str = "child", dst: str = "parent"
             .select("descendant", "ancestor")
             .distinct()
         )
-        new = reached.join(known.select("descendant", "ancestor"), ["descendant", "ancestor"], "left_anti")
+        known = reduce(DataFrame.unionByName, [p.select("descendant", "ancestor") for p in parts])
+        new = reached.join(known, ["descendant", "ancestor"], "left_anti")
         new = cut_lineage(new.select("descendant", "ancestor", F.lit(depth).alias("depth")))
         if new.isEmpty():
             break
-        known = cut_lineage(known.unionByName(new))
+        parts.append(new)
         frontier = new
-    return known
+    return reduce(DataFrame.unionByName, parts)
