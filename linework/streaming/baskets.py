@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linework.functions.time import utc_date
 from linework.sources.parse import basket_items
 from linework.streaming.store import ChangeLog
 
@@ -22,7 +23,7 @@ def start_daily_item_counts(stream: DataFrame, checkpoint: str, log_path: str,
     """
     baskets = stream.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["txn_id"])
     items = baskets.select(
-        F.to_date("sold_at").alias("day"),
+        utc_date(F.col("sold_at")).alias("day"),
         F.explode(F.array_distinct(basket_items(F.col("line")))).alias("item"),
     )
     counts = items.groupBy("day", "item").agg(F.count("*").alias("n_baskets"))

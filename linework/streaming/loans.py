@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.functions.time import utc_date
 from linework.streaming.store import VersionedTable
 
 LINES_SCHEMA = "line string"
@@ -64,6 +65,6 @@ def outstanding_loans_merge(spark: SparkSession, tables_dir: str, store_path: st
     rows = rows.select("file_name", "line", "logged_at")
     store = loan_store(spark, store_path)
     for day in utc_days(rows.where(F.col("logged_at").isNotNull()), "logged_at"):
-        merge_loan_batch(spark, rows.where(F.to_date("logged_at") == F.lit(day)), day.isoformat(), store_path, store)
+        merge_loan_batch(spark, rows.where(utc_date(F.col("logged_at")) == F.lit(day)), day.isoformat(), store_path, store)
     merge_loan_batch(spark, rows.where(F.col("logged_at").isNull()), UNDATED, store_path, store)
     return stored_outstanding(spark, store_path)

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from linework.functions.time import utc_date
 from linework.plans import quality
 from linework.streaming import loans as loan_merge
 from linework.streaming import roads as road_stream
@@ -67,10 +68,10 @@ def test_word_count_upsert_is_idempotent(spark, tmp_path):
     df = corpus_rows(spark).select("line_id", "line", "loaded_at")
     store = str(tmp_path / "store")
     for day in words.utc_days(df, "loaded_at"):
-        words.merge_word_counts(spark, df.where(F.to_date("loaded_at") == F.lit(day)), day.isoformat(), store)
+        words.merge_word_counts(spark, df.where(utc_date(F.col("loaded_at")) == F.lit(day)), day.isoformat(), store)
     assert {r.word: r.n for r in words.stored_word_counts(spark, store).collect()} == WANT
     first = words.utc_days(df, "loaded_at")[0]
-    again = words.merge_word_counts(spark, df.where(F.to_date("loaded_at") == F.lit(first)), first.isoformat(), store)
+    again = words.merge_word_counts(spark, df.where(utc_date(F.col("loaded_at")) == F.lit(first)), first.isoformat(), store)
     assert again is False
     assert {r.word: r.n for r in words.stored_word_counts(spark, store).collect()} == WANT
 
@@ -82,7 +83,7 @@ def test_loan_merge_cancels_early_returns(spark, tmp_path):
     df = spark.createDataFrame(rows, "file_name string, line string, logged_at timestamp")
     store = str(tmp_path / "loans")
     for day in words.utc_days(df.where("logged_at is not null"), "logged_at"):
-        loan_merge.merge_loan_batch(spark, df.where(F.to_date("logged_at") == F.lit(day)), day.isoformat(), store)
+        loan_merge.merge_loan_batch(spark, df.where(utc_date(F.col("logged_at")) == F.lit(day)), day.isoformat(), store)
     assert bag(loan_merge.stored_outstanding(spark, store).collect()) == [("Bo Chen\t2",)]
     loan_merge.merge_loan_batch(spark, df.where("logged_at is null"), loan_merge.UNDATED, store)
     assert bag(loan_merge.stored_outstanding(spark, store).collect()) == bag([("Bo Chen\t2",), ("Bo Chen\t2 ",)])
@@ -110,3 +111,13 @@ def test_quality_report(spark, odd):
     assert got["corpus_lines"].n_malformed == 0 and got["basket_lines"].n_malformed == 0
     _, rows = duck(odd, "SELECT count(*) FROM road_lines WHERE NOT regexp_full_match(trim(line, ' ' || chr(9)), '[0-9]+[ \\t]+[0-9]+')")
     assert got["road_lines"].n_malformed == rows[0][0]
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 9, 1, 3, 0),)], "ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = df.select(utc_date(F.col("ts")).alias("d")).first()
+        assert row.d == dt.date(2026, 9, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
