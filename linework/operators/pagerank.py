@@ -123,7 +123,7 @@ def iterate(graph: DataFrame, n_vertices: int, start_round: int = 0, max_rounds:
 def ranked_graph_line(page: str = "page", rank: str = "rank", links: str = "links"):
     """``page rank target ...`` with single spaces; a NULL rank is written ``null``.
 
-    Ranks use Java's double-to-text rule, which reads back as the same double.
+    Ranks use Spark's double-to-text cast, which reads back as the same double.
     """
     rank_text = F.coalesce(F.col(rank).cast("string"), F.lit("null"))
     return F.concat_ws(" ", F.col(page), rank_text, F.col(links))

@@ -36,7 +36,7 @@ def components(spark, rows, tmp_path):
     return {r.id: r.component for r in labels.collect()}
 
 
-def test_reference_components(spark, tmp_path):
+def test_classic_components(spark, tmp_path):
     rows = [(1, [2, 3]), (2, [1]), (3, [1, 4]), (4, [6, 3]), (5, [6]), (6, [4, 5]), (7, [])]
     assert components(spark, rows, tmp_path / "a") == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, 7: 7}
     assert components(spark, [(10, [9])], tmp_path / "b") == {10: 9, 9: 9}

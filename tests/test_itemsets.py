@@ -17,15 +17,15 @@ def baskets_df(spark, rows):
     return spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "txn_id bigint, items array<string>")
 
 
-REFERENCE_BASKETS = [
+CLASSIC_BASKETS = [
     ["crackers", "bread", "banana"], ["crackers", "coke", "butter", "coffee"], ["crackers", "bread"],
     ["crackers", "bread"], ["crackers", "bread", "coffee"], ["butter", "coke"],
     ["butter", "coke", "bread", "crackers"],
 ]
 
 
-def test_reference_frequent_pairs(spark):
-    df = baskets_df(spark, [sorted(b) for b in REFERENCE_BASKETS])
+def test_classic_frequent_pairs(spark):
+    df = baskets_df(spark, [sorted(b) for b in CLASSIC_BASKETS])
     got = ops.itemset_support(df, 2, total=7, min_support=0.5).collect()
     assert [(r.itemset, r.freq) for r in got] == [(["bread", "crackers"], 5)]
     singles = ops.itemset_support(df, 1, total=7, min_support=0.5).collect()

@@ -25,7 +25,7 @@ def run(spark, links, ranks, max_rounds=20):
     return {row.page: row.rank for row in state.graph.collect()}, state
 
 
-def test_reference_pagerank_golden(spark):
+def test_classic_pagerank_example(spark):
     links = {"A": ["B", "D"], "B": ["C"], "C": ["A", "B"], "D": ["B", "C"]}
     ranks = {p: 1.0 for p in links}
     got, state = run(spark, links, ranks)

@@ -18,7 +18,7 @@ def test_difference_collapses_duplicates(spark):
     assert bag(difference(r, s).collect()) == [("b",)]
 
 
-def test_reference_difference_example(spark):
+def test_classic_difference_example(spark):
     r = spark.createDataFrame([("Alice", 1), ("Bob", 2), ("Sam", 3), ("Alice", 7)], "name string, book_id long")
     s = spark.createDataFrame([("Alice", 1), ("Bob", 2), ("Alice", 7)], "name string, book_id long")
     assert bag(difference(r, s).collect()) == [("Sam", 3)]

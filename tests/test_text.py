@@ -14,7 +14,7 @@ def lines_df(spark, lines):
     return spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "line_id bigint, line string")
 
 
-def test_reference_example_counts_both_ways(spark):
+def test_classic_example_counts_both_ways(spark):
     text = ["apple pen applepen pineapple pineapplepen boy cat dog boy cat", "dog cat dog dog"]
     want = {"dog": 4, "cat": 3, "boy": 2, "apple": 1, "pen": 1, "applepen": 1, "pineapple": 1, "pineapplepen": 1}
     for mode, second in (("clean", "dog cat dog dog."), ("space", "dog cat dog dog")):
