@@ -42,6 +42,7 @@ class PivotIndex:
     units: list[tuple[int, int, int, float, int]]  # label, cell, rows, radius, sub-units
     train: DataFrame  # train_id, label, features, _cell, _sub
     ranges: list[tuple[list[float], list[float], list[float]]]  # per unit: low, high, one member row
+    pivot_labels: list[int]  # the class of each pivot row
 
     def class_sizes(self) -> dict[int, int]:
         sizes: dict[int, int] = {}
@@ -50,15 +51,26 @@ class PivotIndex:
         return sizes
 
 
+def _vectors_literal(vectors: list[list[float]]) -> Column:
+    return F.lit([[float(v) for v in vec] for vec in vectors]).cast("array<array<double>>")
+
+
+def _distance_to(x: Column, p: Column) -> Column:
+    """Euclidean distance of two array columns, as a compact higher-order expression."""
+    return F.sqrt(F.aggregate(F.zip_with(x, p, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v))
+
+
 def _pivot_distances(x: Column, pivots: list[list[float]], dim: int) -> Column:
-    return F.array(*[euclidean(x, F.array(*[F.lit(float(v)) for v in p]), dim) for p in pivots])
+    """Distances from ``x`` to every pivot; one small expression however many pivots there are."""
+    return F.transform(_vectors_literal(pivots), lambda p: _distance_to(x, p))
 
 
 def build_index(train: DataFrame, dim: int, n_pivots: int = 32, rows_per_task: int = 100_000,
                 max_units: int = 20_000) -> PivotIndex | None:
     """Index ``train`` (id, label, features); None when the unit table would be too large."""
-    picks = train.select("features").orderBy(F.xxhash64("id"), "id").limit(n_pivots).collect()
+    picks = train.select("features", "label").orderBy(F.xxhash64("id"), "id").limit(n_pivots).collect()
     pivots = [list(r.features) for r in picks]
+    pivot_labels = [r.label for r in picks]
     if not pivots:
         return None
     d = _pivot_distances(F.col("features"), pivots, dim)
@@ -90,24 +102,47 @@ def build_index(train: DataFrame, dim: int, n_pivots: int = 32, rows_per_task: i
     else:
         sub = F.lit(0)
     keyed = cells.select("train_id", "label", "features", "_cell", sub.alias("_sub"))
-    return PivotIndex(dim, pivots, units, keyed, ranges)
+    return PivotIndex(dim, pivots, units, keyed, ranges, pivot_labels)
 
 
 def _unit_literal(units) -> Column:
-    return F.array(*[
-        F.struct(F.lit(lab).cast("int").alias("label"), F.lit(cell).cast("int").alias("cell"),
-                 F.lit(n).cast("long").alias("n"), F.lit(r).cast("double").alias("radius"),
-                 F.lit(s).cast("int").alias("subs"))
-        for lab, cell, n, r, s in units
-    ])
-
-
-def _bounds(index: PivotIndex, d: Column) -> Column:
-    """Per unit: label, cell, n, subs, lower and upper distance bounds for the query."""
-    return F.transform(_unit_literal(index.units), lambda u: F.struct(
-        u["label"].alias("label"), u["cell"].alias("cell"), u["n"].alias("n"), u["subs"].alias("subs"),
-        F.greatest(F.element_at(d, u["cell"] + 1) - u["radius"], F.lit(0.0)).alias("lb"),
-        (F.element_at(d, u["cell"] + 1) + u["radius"]).alias("ub"),
+    """The unit summaries as one literal array of structs."""
+    return F.arrays_zip(
+        F.lit([int(u[0]) for u in units]).cast("array<int>").alias("label"),
+        F.lit([int(u[1]) for u in units]).cast("array<int>").alias("cell"),
+        F.lit([int(u[2]) for u in units]).cast("array<bigint>").alias("n"),
+        F.lit([float(u[3]) for u in units]).cast("array<double>").alias("radius"),
+        F.lit([int(u[4]) for u in units]).cast("array<int>").alias("subs"),
+    )
+
+
+def _outside(q: Column, low: Column, high: Column) -> Column:
+    """Per coordinate: how far ``q`` lies outside the range [low, high] (0 inside)."""
+    return F.zip_with(q, F.arrays_zip(low.alias("l"), high.alias("h")),
+                      lambda v, r: F.greatest(r["l"] - v, v - r["h"], F.lit(0.0)))
+
+
+def _box_distances(index: PivotIndex, q: Column) -> Column:
+    """Per unit: Euclidean distance from the query to the unit's bounding box."""
+    lows = _vectors_literal([low for low, _, _ in index.ranges])
+    highs = _vectors_literal([high for _, high, _ in index.ranges])
+    boxes = F.arrays_zip(lows.alias("low"), highs.alias("high"))
+    return F.transform(boxes, lambda b: F.sqrt(F.aggregate(
+        F.transform(_outside(q, b["low"], b["high"]), lambda g: g * g), F.lit(0.0), lambda s, v: s + v)))
+
+
+def _bounds(index: PivotIndex, d: Column, box: Column) -> Column:
+    """Per unit: label, cell, n, subs, lower and upper distance bounds for the query.
+
+    The lower bound is the larger of the ball bound around the pivot and the
+    distance to the unit's bounding box.
+    """
+    units = F.arrays_zip(_unit_literal(index.units).alias("u"), box.alias("box"))
+    return F.transform(units, lambda z: F.struct(
+        z["u"]["label"].alias("label"), z["u"]["cell"].alias("cell"), z["u"]["n"].alias("n"),
+        z["u"]["subs"].alias("subs"),
+        F.greatest(F.element_at(d, z["u"]["cell"] + 1) - z["u"]["radius"], z["box"], F.lit(0.0)).alias("lb"),
+        (F.element_at(d, z["u"]["cell"] + 1) + z["u"]["radius"]).alias("ub"),
     ))
 
 
@@ -131,18 +166,17 @@ def _gap_bounds(index: PivotIndex, q: Column) -> Column:
     unit's range on that coordinate; the upper bound is the gap to one of the
     unit's own rows.
     """
-    dim = index.dim
-    parts = []
-    for (lab, cell, _, _, subs), (low, high, member) in zip(index.units, index.ranges):
-        below = [F.greatest(F.lit(float(low[i])) - q[i], q[i] - F.lit(float(high[i])), F.lit(0.0)) for i in range(dim)]
-        gaps = [F.abs(q[i] - F.lit(float(member[i]))) for i in range(dim)]
-        parts.append(F.struct(
-            F.lit(lab).cast("int").alias("label"), F.lit(cell).cast("int").alias("cell"),
-            F.lit(subs).cast("int").alias("subs"),
-            (F.least(*below) if dim > 1 else below[0]).alias("lb"),
-            (F.least(*gaps) if dim > 1 else gaps[0]).alias("ub"),
-        ))
-    return F.array(*parts)
+    per_unit = F.arrays_zip(
+        _unit_literal(index.units).alias("u"),
+        _vectors_literal([low for low, _, _ in index.ranges]).alias("low"),
+        _vectors_literal([high for _, high, _ in index.ranges]).alias("high"),
+        _vectors_literal([member for _, _, member in index.ranges]).alias("member"),
+    )
+    return F.transform(per_unit, lambda z: F.struct(
+        z["u"]["label"].alias("label"), z["u"]["cell"].alias("cell"), z["u"]["subs"].alias("subs"),
+        F.array_min(_outside(q, z["low"], z["high"])).alias("lb"),
+        F.array_min(F.zip_with(q, z["member"], lambda a, b: F.abs(a - b))).alias("ub"),
+    ))
 
 
 def gap_candidate_pairs(index: PivotIndex, queries: DataFrame) -> DataFrame:
@@ -174,14 +208,21 @@ def candidate_pairs(index: PivotIndex, queries: DataFrame, k: int | None) -> Dat
     they cover each query's nearest row of every class.
     """
     d = _pivot_distances(F.col("features"), index.pivots, index.dim)
-    q = queries.select(F.col("id").alias("query_id"), F.col("features").alias("_q"), _bounds(index, d).alias("_b"))
+    q = queries.select(F.col("id").alias("query_id"), F.col("features").alias("_q"), d.alias("_d"))
+    q = q.withColumn("_b", _bounds(index, F.col("_d"), _box_distances(index, F.col("_q"))))
+    # Pivots are training rows, so their distances are real neighbour distances.
+    pivot_rows = F.arrays_zip(F.col("_d").alias("d"),
+                              F.lit([int(l) for l in index.pivot_labels]).cast("array<int>").alias("label"))
     if k is not None:
-        q = q.withColumn("_u", _k_bound(F.col("_b"), k))
+        by_pivots = F.element_at(F.array_sort("_d"), k) if k <= len(index.pivots) else F.lit(float("inf"))
+        q = q.withColumn("_u", F.least(_k_bound(F.col("_b"), k), by_pivots))
         keep = F.filter("_b", lambda b: _within(b["lb"], F.col("_u")))
     else:
         class_bound = {}
         for lab in sorted(index.class_sizes()):
-            class_bound[lab] = F.array_min(F.transform(F.filter("_b", lambda b: b["label"] == lab), lambda b: b["ub"]))
+            by_units = F.array_min(F.transform(F.filter("_b", lambda b: b["label"] == lab), lambda b: b["ub"]))
+            own = F.array_min(F.transform(F.filter(pivot_rows, lambda p: p["label"] == lab), lambda p: p["d"]))
+            class_bound[lab] = F.least(by_units, F.coalesce(own, by_units))
         bound_map = F.create_map(*[x for lab, c in class_bound.items() for x in (F.lit(lab), c)])
         q = q.withColumn("_m", bound_map)
         keep = F.filter("_b", lambda b: _within(b["lb"], F.element_at(F.col("_m"), b["label"])))

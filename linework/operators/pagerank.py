@@ -102,8 +102,14 @@ def iterate(graph: DataFrame, n_vertices: int, start_round: int = 0, max_rounds:
     """Run rounds ``start_round + 1 ..`` until every vertex moves by less than ``tol``.
 
     ``on_round(round_number, graph)`` is called with each round's checkpointed
-    graph (page, links, rank, delta), so a caller can write it out.
+    graph (page, links, rank, delta) and must run one action on it, such as
+    writing it out; the largest change is observed during that action, so a
+    round costs no separate aggregate.
     """
+    import uuid
+
+    from pyspark.sql import Observation
+
     from linework.session import cut_lineage
 
     rounds, converged = start_round, False
@@ -112,8 +118,11 @@ def iterate(graph: DataFrame, n_vertices: int, start_round: int = 0, max_rounds:
         rounds += 1
         current = cut_lineage(step(current, n_vertices, damping, teleport))
         if on_round is not None:
-            on_round(rounds, current)
-        largest = current.agg(F.max("delta")).first()[0]
+            seen = Observation(f"pagerank-{uuid.uuid4().hex}")
+            on_round(rounds, current.observe(seen, F.max("delta").alias("largest")))
+            largest = seen.get["largest"]
+        else:
+            largest = current.agg(F.max("delta")).first()[0]
         if largest is None or largest < tol:
             converged = True
             break
