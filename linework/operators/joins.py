@@ -22,13 +22,21 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on, how)
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> list:
+# Below this many rows a single task handles any key comfortably, so hot-key
+# detection (one extra aggregation) is skipped.
+SKEW_MIN_ROWS = 1_000_000
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.001, min_rows: int | None = None) -> list:
     """Keys holding more than ``share`` of the rows of ``df``.
 
     At most ``1 / share`` keys can pass, so the list is bounded whatever the
-    data; it is found with one partially aggregated count per key.
+    data; it is found with one partially aggregated count per key.  Inputs
+    under ``min_rows`` rows (default ``SKEW_MIN_ROWS``) have no hot keys.
     """
     total = df.count()
+    if total < (SKEW_MIN_ROWS if min_rows is None else min_rows):
+        return []
     threshold = max(int(total * share), 1)
     counts = df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > threshold)
     return [r[0] for r in counts.select(key).collect()]

@@ -112,7 +112,10 @@ def test_road_queries(spark, medium, odd, tmp_path):
         assert r.n_odd == sum(deg[v] % 2 for v in members)
 
 
-def test_components_with_a_hub_vertex(spark, tmp_path):
+def test_components_with_a_hub_vertex(spark, tmp_path, monkeypatch):
+    from linework.operators import joins
+
+    monkeypatch.setattr(joins, "SKEW_MIN_ROWS", 0)
     # Vertex 1 is a neighbour of a third of all vertices; the rest form long paths.
     rows = [(v, [1, v + 1]) if v % 3 == 0 else (v, [v + 1]) for v in range(2, 400)] + [(500, [501]), (502, [])]
     got = components(spark, rows, tmp_path)

@@ -103,9 +103,11 @@ def test_grandparent_job_and_closure_sql(spark, small, tmp_path):
     assert_matches_sql(kinship.ancestor_depth_profile(spark, small), small, kinship.ANCESTOR_DEPTH_PROFILE_SQL)
 
 
-def test_hot_middle_node_is_salted_and_exact(spark):
+def test_hot_middle_node_is_salted_and_exact(spark, monkeypatch):
+    from linework.operators import joins
     from linework.operators.joins import hot_keys
 
+    monkeypatch.setattr(joins, "SKEW_MIN_ROWS", 0)
     # A third of all pairs share one parent, which also has parents of its own.
     pairs = [(f"c{i}", "root") for i in range(300)] + [("root", "g1"), ("root", "g2")]
     pairs += [(f"x{i}", f"c{i % 50}") for i in range(600)]
