@@ -24,25 +24,25 @@ def loan_store(spark: SparkSession, store_path: str) -> tuple[VersionedTable, Ve
 
 def merge_loan_batch(spark: SparkSession, batch: DataFrame, version: str, store_path: str,
                      store: tuple[VersionedTable, VersionedTable] | None = None) -> bool:
-    """Merge one batch of loan rows; returns False when the batch was merged before."""
+    """Merge one batch of loan rows; returns False when the batch was merged before.
+
+    Return lines are kept as one increment per batch; the outstanding lines
+    as a full version per batch, written after the batch's return increment.
+    """
     outstanding, returned = store or loan_store(spark, store_path)
     if outstanding.has(version):
         return False
     lines = batch.where(F.col("line").isNotNull())
     borrowed = lines.where(F.col("file_name") == "R").select("line")
-    returns = lines.where(F.col("file_name") == "S").select("line")
+    returns = lines.where(F.col("file_name") == "S").select("line").distinct()
     if not returned.has(version):
-        returned.write(version, returned.before(version).unionByName(returns).distinct())
-    all_returns = returned_at(spark, store_path, version)
+        returned.write(version, returns)
+    all_returns = returned.all_before(version).unionByName(returns)
     kept = outstanding.before(version).unionByName(borrowed).distinct().join(all_returns, "line", "left_anti")
     outstanding.write(version, kept)
     return True
 
 
-def returned_at(spark: SparkSession, store_path: str, version: str) -> DataFrame:
-    return spark.read.parquet(f"{store_path}/returned/v={version}")
-
-
 def stored_outstanding(spark: SparkSession, store_path: str) -> DataFrame:
     return VersionedTable(spark, f"{store_path}/outstanding", LINES_SCHEMA).latest()
 
