@@ -121,3 +121,27 @@ def test_components_with_a_hub_vertex(spark, tmp_path, monkeypatch):
     got = components(spark, rows, tmp_path)
     verts = {v for v, n in rows} | {x for _, n in rows for x in n}
     assert got == union_find([(v, x) for v, n in rows for x in n], verts)
+
+
+def test_propagation_and_snapshot_comparison(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2)], "src long, dst long")
+    labels = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "id long, component long")
+    one = ops.propagate_min(edges, labels)
+    assert bag(one.collect()) == bag([(1, 1), (2, 1), (3, 2)])
+    two = ops.propagate_min(edges, one)
+    assert bag(two.collect()) == bag([(1, 1), (2, 1), (3, 1)])
+    cmp = ops.compare_snapshots(one, two, "id", "component").first()
+    assert (cmp.n_rows, cmp.n_unchanged) == (3, 2)
+    extra = two.unionByName(spark.createDataFrame([(4, 4)], "id long, component long"))
+    cmp = ops.compare_snapshots(two, extra, "id", "component", tol=0.5).first()
+    assert (cmp.n_rows, cmp.n_unchanged) == (4, 3)
+
+
+def test_grouped_top_k(spark):
+    from pyspark.sql import functions as F
+
+    from linework.operators.ranking import top_k
+
+    df = spark.createDataFrame([("a", 3, 1), ("a", 1, 2), ("a", 2, 3), ("b", 5, 4)], "g string, v int, id int")
+    got = top_k(df, ["g"], [F.col("v").asc(), F.col("id").asc()], 2)
+    assert bag((r.g, r.v, r.rank) for r in got.collect()) == bag([("a", 1, 1), ("a", 2, 2), ("b", 5, 1)])
