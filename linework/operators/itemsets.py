@@ -59,6 +59,20 @@ def prune_rare_items(baskets: DataFrame, min_freq: int, key: str = "txn_id", ite
     return kept.groupBy(key).agg(F.array_sort(F.collect_list("item")).alias(items))
 
 
+def prune_by_subsets(baskets: DataFrame, frequent: DataFrame, n: int, key: str = "txn_id",
+                     items: str = "items") -> DataFrame:
+    """Keep only items that occur in one of the basket's frequent ``n - 1``-item subsets.
+
+    Every item of a frequent ``n``-set lies in one of its frequent
+    ``n - 1``-subsets, all of which the basket holds, so no frequent set is
+    lost.  ``frequent`` (itemset) is joined by a size-checked broadcast; the
+    re-grouping by basket reuses the partitioning by transaction.
+    """
+    subsets = baskets.select(key, F.explode(combinations(F.col(items), n - 1)).alias("itemset"))
+    kept = join_small(subsets, frequent.select("itemset"), "itemset", "left_semi")
+    return kept.groupBy(key).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("itemset")))).alias(items))
+
+
 def basket_combinations(baskets: DataFrame, n: int, key: str = "txn_id", items: str = "items") -> DataFrame:
     """One row per basket and ``n``-subset of its (sorted, distinct) items."""
     return baskets.select(key, F.explode(combinations(F.col(items), n)).alias("itemset"))
@@ -77,6 +91,10 @@ def itemset_support(baskets: DataFrame, n: int, total: int | None = None, min_su
     if min_support is not None and total > 0:
         min_freq = _min_freq(min_support, total)
         source = prune_rare_items(baskets, min_freq, key, items)
+        if n >= 3:
+            # Apriori: the frequent (n - 1)-sets at the same threshold bound the candidates.
+            smaller = itemset_support(baskets, n - 1, total, min_support, items, key)
+            source = prune_by_subsets(source, smaller, n, key, items)
     counts = (
         source.select(F.explode(combinations(F.col(items), n)).alias("itemset"))
         .groupBy("itemset")

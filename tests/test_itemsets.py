@@ -88,3 +88,26 @@ def test_approx_frequent_items(spark, medium):
     exact = {i: c / total for i, c in rows}
     assert {i for i, s in exact.items() if s >= 0.055} <= set(got)
     assert all(exact[i] >= 0.045 and abs(exact[i] - s) <= 0.005 for i, s in got.items())
+
+
+def test_apriori_pruning_keeps_every_frequent_triple(spark):
+    import random
+
+    from linework.operators.itemsets import itemset_support
+
+    rnd = random.Random(3)
+    # Random baskets over a skewed item list, a few of them very large.
+    names = [f"i{j:02d}" for j in range(30)]
+    rows = []
+    for t in range(400):
+        size = 25 if t % 50 == 0 else rnd.randint(1, 6)
+        rows.append(sorted({names[min(int(rnd.expovariate(0.15)), 29)] for _ in range(size)}))
+    df = baskets_df(spark, rows)
+    for s in (0.01, 0.03):
+        got = itemset_support(df, 3, min_support=s).collect()
+        counts = {}
+        for items in rows:
+            for c in py_combinations(items, 3):
+                counts[c] = counts.get(c, 0) + 1
+        want = [(list(c), f, f / len(rows)) for c, f in counts.items() if f / len(rows) >= s]
+        assert bag(got) == bag(want)
