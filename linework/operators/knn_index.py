@@ -2,15 +2,19 @@
 
 Training rows are grouped into cells around ``P`` pivot rows (each row joins
 its nearest pivot) and, within a cell, by class: a *unit* is one (class,
-cell) group, summarised by its row count and radius (largest distance from
-the pivot).  By the triangle inequality every row of a unit lies between
-``d(q, pivot) - radius`` and ``d(q, pivot) + radius`` of a query ``q``.
-
-* For the ``k`` nearest rows, the units sorted by upper bound give a distance
-  ``U`` within which at least ``k`` rows are certain to lie; only units whose
-  lower bound is at most ``U`` can hold a true neighbour.
+cell) group, summarised by its row count, radius (largest distance from the
+pivot) and bounding box.  Every row of a unit lies at least
+``max(d(q, pivot) - radius, d(q, box))`` and at most ``d(q, pivot) + radius``
+from a query ``q``; the pivots are training rows themselves, so their own
+distances are real neighbour distances too.
+
+* For the ``k`` nearest rows, ``U`` is the smaller of the ``k``-th nearest
+  pivot distance and the distance within which the units sorted by upper
+  bound hold ``k`` rows; only units whose lower bound is at most ``U`` can
+  hold a true neighbour.
 * For the nearest row of each class, ``U`` is the class's smallest upper
-  bound, and only that class's units with lower bound at most ``U`` are kept.
+  bound (or nearest pivot of the class), and only that class's units with
+  lower bound at most ``U`` are kept.
 
 Each query is joined with its candidate units only, on (class, cell, sub):
 large units are split into sub-units by a hash of the row id so that no task
