@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.time import utc_date
-from linework.streaming.store import VersionedTable
+from linework.streaming.store import IncrementalSet, VersionedTable
 
 LINES_SCHEMA = "line string"
 
 
-def loan_store(spark: SparkSession, store_path: str) -> tuple[VersionedTable, VersionedTable]:
+def loan_store(spark: SparkSession, store_path: str) -> tuple[VersionedTable, IncrementalSet]:
     """The stored outstanding lines and return lines."""
     return (VersionedTable(spark, f"{store_path}/outstanding", LINES_SCHEMA),
-            VersionedTable(spark, f"{store_path}/returned", LINES_SCHEMA))
+            IncrementalSet(spark, f"{store_path}/returned", LINES_SCHEMA))
 
 
 def merge_loan_batch(spark: SparkSession, batch: DataFrame, version: str, store_path: str,
-                     store: tuple[VersionedTable, VersionedTable] | None = None) -> bool:
+                     store: tuple[VersionedTable, IncrementalSet] | None = None) -> bool:
     """Merge one batch of loan rows; returns False when the batch was merged before.
 
     Return lines are kept as one increment per batch; the outstanding lines
@@ -36,8 +36,8 @@ def merge_loan_batch(spark: SparkSession, batch: DataFrame, version: str, store_
     borrowed = lines.where(F.col("file_name") == "R").select("line")
     returns = lines.where(F.col("file_name") == "S").select("line").distinct()
     if not returned.has(version):
-        returned.write(version, returns)
-    all_returns = returned.all_before(version).unionByName(returns)
+        returned.add(version, returns)
+    all_returns = returned.before(version).unionByName(returns)
     kept = outstanding.before(version).unionByName(borrowed).distinct().join(all_returns, "line", "left_anti")
     outstanding.write(version, kept)
     return True

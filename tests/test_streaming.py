@@ -121,3 +121,15 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert row.d == dt.date(2026, 9, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_incremental_set_snapshots(spark, tmp_path):
+    from linework.streaming.store import IncrementalSet
+
+    store = IncrementalSet(spark, str(tmp_path / "set"), "x long", snapshot_every=2)
+    for i in range(5):
+        store.add(f"v{i}", spark.createDataFrame([(i,), (10 + i,)], "x long"))
+    assert sorted(r.x for r in store.before("v4").collect()) == [0, 1, 2, 3, 10, 11, 12, 13]
+    assert store.snapshots.versions() == ["v1", "v3"]
+    reopened = IncrementalSet(spark, str(tmp_path / "set"), "x long", snapshot_every=2)
+    assert sorted(r.x for r in reopened.before("v9").collect()) == [0, 1, 2, 3, 4, 10, 11, 12, 13, 14]
