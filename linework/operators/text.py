@@ -47,8 +47,11 @@ def top_words(counts: DataFrame, k: int = 100, include_empty: bool = False) -> D
     return best.select(F.row_number().over(order).cast("int").alias("position"), "word", "n")
 
 
-def vocabulary_stats(lines: DataFrame, col: str = "line", id_col: str = "line_id") -> DataFrame:
-    """Lines, tokens, distinct clean words and empty words of a de-duplicated corpus."""
+def vocabulary_stats(lines: DataFrame, col: str = "line") -> DataFrame:
+    """Lines, tokens, distinct clean words and empty words of a de-duplicated corpus.
+
+    ``lines`` must hold one row per line (copies already removed).
+    """
     present = lines.where(F.col(col).isNotNull())
     counts = word_count(present, col)
     # Two one-row aggregates, stacked and folded into one row.
@@ -59,7 +62,7 @@ def vocabulary_stats(lines: DataFrame, col: str = "line", id_col: str = "line_id
         F.sum(F.when(F.col("word") == "", F.col("n"))).alias("n_empty"),
     )
     per_line = present.agg(
-        F.count_distinct(id_col).alias("n_lines"),
+        F.count("*").alias("n_lines"),
         *[F.lit(None).cast("bigint").alias(c) for c in ("n_tokens", "n_words", "n_empty")],
     )
     stacked = per_line.unionByName(per_word)
