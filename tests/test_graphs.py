@@ -145,3 +145,11 @@ def test_grouped_top_k(spark):
     df = spark.createDataFrame([("a", 3, 1), ("a", 1, 2), ("a", 2, 3), ("b", 5, 4)], "g string, v int, id int")
     got = top_k(df, ["g"], [F.col("v").asc(), F.col("id").asc()], 2)
     assert bag((r.g, r.v, r.rank) for r in got.collect()) == bag([("a", 1, 1), ("a", 2, 2), ("b", 5, 1)])
+
+
+def test_salted_paths_match_unsalted_results(spark, medium, monkeypatch):
+    from linework.operators import joins
+
+    plain = bag(roads.road_component_euler(spark, medium).collect())
+    monkeypatch.setattr(joins, "SKEW_MIN_ROWS", 0)
+    assert bag(roads.road_component_euler(spark, medium).collect()) == plain

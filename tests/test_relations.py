@@ -116,3 +116,13 @@ def test_hot_middle_node_is_salted_and_exact(spark, monkeypatch):
     want = [(a, c) for a, b in pairs for b2, c in pairs if b == b2]
     assert bag(two_hop(df).collect()) == bag(want)
     assert bag(transitive_closure(df).collect()) == brute_closure(pairs)
+
+
+def test_salted_two_hop_on_tables(spark, medium, monkeypatch):
+    from linework.operators import joins
+
+    monkeypatch.setattr(joins, "SKEW_MIN_ROWS", 0)
+    pairs = kinship.kinship_pairs(spark, medium)
+    assert joins.hot_keys(pairs, "parent")
+    assert_matches_sql(kinship.distinct_grandparent_pairs(spark, medium), medium, kinship.DISTINCT_GRANDPARENT_PAIRS_SQL)
+    assert_matches_sql(kinship.grandparent_counts(spark, medium), medium, kinship.GRANDPARENT_COUNTS_SQL)
