@@ -14,6 +14,16 @@ TOKEN_PATTERN = "[^ \\t\\n\\r\\f]+"
 NON_WORD_PATTERN = "[^A-Za-z0-9_]+"
 
 
+def raw_tokens(line: Column) -> Column:
+    """Array of the whitespace-separated tokens of ``line``, characters untouched."""
+    return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 0)
+
+
+def clean_word(token: Column) -> Column:
+    """A token with every character other than ASCII letters, digits and underscore deleted."""
+    return F.regexp_replace(token, NON_WORD_PATTERN, "")
+
+
 def clean_words(line: Column) -> Column:
     """Array of clean words of ``line``.
 

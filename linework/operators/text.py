@@ -9,11 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linework.functions.text import clean_words, space_tokens
+from linework.functions.text import clean_word, clean_words, raw_tokens, space_tokens
 
 TOKENIZERS = {"clean": clean_words, "space": space_tokens}
 
 
+def _token_rows(df: DataFrame, col: str, mode: str, keep: tuple[str, ...], with_pos: bool) -> DataFrame:
+    """One row per token: ``keep`` columns, optionally ``pos`` (0-based), and ``word``.
+
+    Clean words are made after the explode, so the character deletion runs on
+    a plain column inside generated code rather than in a per-line lambda.
+    """
+    present = df.where(F.col(col).isNotNull())
+    tokens = raw_tokens(F.col(col)) if mode == "clean" else TOKENIZERS[mode](F.col(col))
+    exploded = F.posexplode(tokens).alias("pos", "_t") if with_pos else F.explode(tokens).alias("_t")
+    rows = present.select(*keep, exploded)
+    word = clean_word(F.col("_t")) if mode == "clean" else F.col("_t")
+    return rows.select(*keep, *(["pos"] if with_pos else []), word.alias("word"))
+
+
 def tokenize(df: DataFrame, col: str = "line", mode: str = "clean", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per token of ``col``: the ``keep`` columns, ``pos`` (1-based) and ``word``.
 
@@ -21,16 +35,13 @@ def tokenize(df: DataFrame, col: str = "line", mode: str = "clean", keep: tuple[
     ``mode="space"`` cuts at single spaces and keeps punctuation.  NULL lines
     give no rows.
     """
-    tokens = TOKENIZERS[mode](F.col(col))
-    return df.where(F.col(col).isNotNull()).select(
-        *keep, F.posexplode(tokens).alias("pos", "word")
-    ).withColumn("pos", (F.col("pos") + 1).cast("int"))
+    rows = _token_rows(df, col, mode, keep, with_pos=True)
+    return rows.withColumn("pos", (F.col("pos") + 1).cast("int"))
 
 
 def word_count(df: DataFrame, col: str = "line", mode: str = "clean", by: tuple[str, ...] = ()) -> DataFrame:
     """``by`` columns, ``word`` and ``n``: the number of tokens giving each word."""
-    tokens = TOKENIZERS[mode](F.col(col))
-    words = df.where(F.col(col).isNotNull()).select(*by, F.explode(tokens).alias("word"))
+    words = _token_rows(df, col, mode, by, with_pos=False)
     return words.groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
