@@ -11,6 +11,8 @@ re-grouping the pruned baskets costs no extra shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,19 @@ def prune_rare_items(baskets: DataFrame, min_freq: int, key: str = "txn_id", ite
     return kept.groupBy(key).agg(F.array_sort(F.collect_list("item")).alias(items))
 
 
+# Above this many generated n-subsets, finding the frequent (n - 1)-sets first
+# (one more counting pass) costs less than counting every subset.
+APRIORI_MIN_SUBSETS = 20_000_000
+
+
+def subset_count(baskets: DataFrame, n: int, items: str = "items") -> int:
+    """How many ``n``-subsets the baskets would generate: the sum of C(size, n)."""
+    m = F.size(items).cast("double")
+    ways = reduce(lambda acc, i: acc * (m - F.lit(i)) / F.lit(i + 1), range(n), F.lit(1.0))
+    total = baskets.agg(F.sum(F.when(F.size(items) >= n, ways).otherwise(F.lit(0.0)))).first()[0]
+    return int(round(total or 0))
+
+
 def prune_by_subsets(baskets: DataFrame, frequent: DataFrame, n: int, key: str = "txn_id",
                      items: str = "items") -> DataFrame:
     """Keep only items that occur in one of the basket's frequent ``n - 1``-item subsets.
@@ -91,7 +106,7 @@ def itemset_support(baskets: DataFrame, n: int, total: int | None = None, min_su
     if min_support is not None and total > 0:
         min_freq = _min_freq(min_support, total)
         source = prune_rare_items(baskets, min_freq, key, items)
-        if n >= 3:
+        if n >= 3 and subset_count(source, n, items) > APRIORI_MIN_SUBSETS:
             # Apriori: the frequent (n - 1)-sets at the same threshold bound the candidates.
             smaller = itemset_support(baskets, n - 1, total, min_support, items, key)
             source = prune_by_subsets(source, smaller, n, key, items)

@@ -90,11 +90,14 @@ def test_approx_frequent_items(spark, medium):
     assert all(exact[i] >= 0.045 and abs(exact[i] - s) <= 0.005 for i, s in got.items())
 
 
-def test_apriori_pruning_keeps_every_frequent_triple(spark):
+def test_apriori_pruning_keeps_every_frequent_triple(spark, monkeypatch):
     import random
 
+    from linework.operators import itemsets
     from linework.operators.itemsets import itemset_support
 
+    monkeypatch.setattr(itemsets, "APRIORI_MIN_SUBSETS", 0)
+
     rnd = random.Random(3)
     # Random baskets over a skewed item list, a few of them very large.
     names = [f"i{j:02d}" for j in range(30)]
@@ -111,3 +114,11 @@ def test_apriori_pruning_keeps_every_frequent_triple(spark):
                 counts[c] = counts.get(c, 0) + 1
         want = [(list(c), f, f / len(rows)) for c, f in counts.items() if f / len(rows) >= s]
         assert bag(got) == bag(want)
+
+
+def test_subset_count(spark):
+    from linework.operators.itemsets import subset_count
+
+    df = baskets_df(spark, [["a", "b", "c", "d"], ["a"], [], ["a", "b", "c"]])
+    assert subset_count(df, 3) == 4 + 1
+    assert subset_count(df, 2) == 6 + 3

@@ -109,3 +109,24 @@ def test_rank_change_count_and_export(spark, medium, tmp_path):
     back = pr.parse_ranked_graph(lines)
     assert bag(back.collect()) == bag(joined.collect())
     assert_matches_sql(pages.rank_join_job(spark, medium, str(tmp_path / "rj")), medium, pages.RANK_JOIN_SQL)
+
+
+def test_resume_after_a_converged_round(spark, tmp_path):
+    import os
+
+    # Made-up link and rank files: two pages that converge after three rounds.
+    src = tmp_path / "tables"
+    os.makedirs(src)
+    spark.createDataFrame([(1, "A B")], "line_id long, line string").write.parquet(str(src / "link_lines.parquet"))
+    spark.createDataFrame([(1, "A 1"), (2, "B 1")], "line_id long, line string").write.parquet(
+        str(src / "rank_lines.parquet"))
+    full = pages.pagerank_job(spark, str(src), str(tmp_path / "full")).collect()
+    assert {r.rounds for r in full} == {3}
+    stopped = str(tmp_path / "stopped")
+    pages.pagerank_job(spark, str(src), stopped, max_rounds=3)
+    # Drop the final table as a stop would, keeping the rounds.
+    import shutil
+
+    shutil.rmtree(os.path.join(stopped, "final"))
+    resumed = pages.pagerank_job(spark, str(src), stopped).collect()
+    assert bag((r.page, r.rank, r.rounds) for r in resumed) == bag((r.page, r.rank, r.rounds) for r in full)
