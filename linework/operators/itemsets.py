@@ -39,6 +39,28 @@ def combinations(items: Column, n: int) -> Column:
     )
 
 
+def explode_combinations(df: DataFrame, n: int, items: str = "items", keep: tuple[str, ...] = (),
+                         out: str = "itemset") -> DataFrame:
+    """One row per ``n``-combination of positions of ``items``, with the ``keep`` columns.
+
+    Subsets are built one element at a time by successive explodes, so no
+    row ever holds more than the basket itself: a basket of ``m`` items never
+    materialises an array of C(m, n) subsets.  Element order follows the
+    array, so sorted baskets give sorted subsets.
+    """
+    cur = df.select(*keep, F.col(items).alias("_items"), F.lit(0).alias("_next"),
+                    F.array().cast(df.schema[items].dataType).alias("_prefix"))
+    for level in range(n):
+        last = level == n - 1
+        rest = F.slice("_items", F.col("_next") + 1, F.greatest(F.size("_items") - F.col("_next"), F.lit(0)))
+        cur = cur.select(*keep, *([] if last else ["_items"]), "_prefix", "_next",
+                         F.posexplode(rest).alias("_p", "_x"))
+        cur = cur.select(*keep, *([] if last else ["_items"]),
+                         F.concat("_prefix", F.array("_x")).alias("_prefix"),
+                         (F.col("_next") + F.col("_p") + 1).alias("_next"))
+    return cur.select(*keep, F.col("_prefix").alias(out))
+
+
 def basket_total(baskets: DataFrame) -> int:
     """Number of baskets, the denominator of support."""
     return baskets.count()
@@ -83,14 +105,14 @@ def prune_by_subsets(baskets: DataFrame, frequent: DataFrame, n: int, key: str =
     lost.  ``frequent`` (itemset) is joined by a size-checked broadcast; the
     re-grouping by basket reuses the partitioning by transaction.
     """
-    subsets = baskets.select(key, F.explode(combinations(F.col(items), n - 1)).alias("itemset"))
+    subsets = explode_combinations(baskets, n - 1, items, keep=(key,))
     kept = join_small(subsets, frequent.select("itemset"), "itemset", "left_semi")
     return kept.groupBy(key).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("itemset")))).alias(items))
 
 
 def basket_combinations(baskets: DataFrame, n: int, key: str = "txn_id", items: str = "items") -> DataFrame:
     """One row per basket and ``n``-subset of its (sorted, distinct) items."""
-    return baskets.select(key, F.explode(combinations(F.col(items), n)).alias("itemset"))
+    return explode_combinations(baskets, n, items, keep=(key,))
 
 
 def itemset_support(baskets: DataFrame, n: int, total: int | None = None, min_support: float | None = None,
@@ -110,11 +132,7 @@ def itemset_support(baskets: DataFrame, n: int, total: int | None = None, min_su
             # Apriori: the frequent (n - 1)-sets at the same threshold bound the candidates.
             smaller = itemset_support(baskets, n - 1, total, min_support, items, key)
             source = prune_by_subsets(source, smaller, n, key, items)
-    counts = (
-        source.select(F.explode(combinations(F.col(items), n)).alias("itemset"))
-        .groupBy("itemset")
-        .agg(F.count("*").alias("freq"))
-    )
+    counts = explode_combinations(source, n, items).groupBy("itemset").agg(F.count("*").alias("freq"))
     support = F.col("freq").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
     result = counts.select("itemset", "freq", support.alias("support"))
     if min_support is not None:

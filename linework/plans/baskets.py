@@ -75,8 +75,8 @@ def frequent_itemsets_levels(spark: SparkSession, tables_dir: str,
 def item_baskets_raw_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item pairs counted line by line: repeats of rows and of items count again."""
     lines = load_table(spark, tables_dir, "basket_lines")
-    fields = F.array_sort(parse.basket_items(F.col("line")))
-    pairs = lines.select(F.explode(ops.combinations(fields, 2)).alias("itemset"))
+    fields = lines.select(F.array_sort(parse.basket_items(F.col("line"))).alias("fields"))
+    pairs = ops.explode_combinations(fields, 2, "fields")
     return pairs.groupBy("itemset").agg(F.count("*").alias("freq"))
 
 

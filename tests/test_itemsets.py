@@ -122,3 +122,14 @@ def test_subset_count(spark):
     df = baskets_df(spark, [["a", "b", "c", "d"], ["a"], [], ["a", "b", "c"]])
     assert subset_count(df, 3) == 4 + 1
     assert subset_count(df, 2) == 6 + 3
+
+
+def test_explode_combinations_matches_positions(spark):
+    from linework.operators.itemsets import explode_combinations
+
+    rows = [(1, ["a", "a", "b"]), (2, ["c"]), (3, []), (4, ["a", "b", "c", "d", "e"])]
+    df = spark.createDataFrame(rows, "txn_id long, items array<string>")
+    for n in (1, 2, 3):
+        got = bag((r.txn_id, r.itemset) for r in explode_combinations(df, n, keep=("txn_id",)).collect())
+        want = bag((t, list(c)) for t, items in rows for c in py_combinations(items, n))
+        assert got == want
