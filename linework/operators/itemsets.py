@@ -1,8 +1,9 @@
 """Item combinations and frequent itemsets over baskets.
 
-Counting is one ``explode`` of each basket's ``n``-item subsets followed by a
-partially aggregated ``groupBy``, so a very popular itemset is summed inside
-each task before the shuffle.  Before subsets are generated, items that cannot
+Counting explodes each basket's ``n``-item subsets (one element per explode
+level, so no row holds more than the basket) and then runs a partially
+aggregated ``groupBy``, so a very popular itemset is summed inside each task
+before the shuffle.  Before subsets are generated, items that cannot
 be part of a frequent set (support below the threshold on their own) are
 removed; the rare-item filter is a broadcast join whose build side is bounded
 by the threshold, and it runs on data already partitioned by transaction, so
@@ -20,8 +21,10 @@ from linework.operators.joins import join_small
 
 
 def combinations(items: Column, n: int) -> Column:
-    """Array of every ``n``-element combination of positions of ``items``.
+    """Array of every ``n``-element combination of positions of ``items``, as one column value.
 
+    Meant for short arrays: the whole C(m, n) result sits in one row.  The
+    operators below use ``explode_combinations``, which never builds it.
     Elements keep their array order, so a sorted array gives sorted subsets.
     Positions, not values, are combined: ``[a, a, b]`` gives ``[a, a]`` once
     and ``[a, b]`` twice for ``n = 2``.
