@@ -104,3 +104,12 @@ def test_knn_and_perceptron_files(spark, tmp_path):
     # Scored exactly, the point [2, 1] lies on the boundary of that model and counts as wrong.
     scored = perceptron.loss(pts, model).first()
     assert (scored.loss, scored.n_misclassified) == (0.0, 1)
+
+
+def test_null_fields_fail_and_headers_skip_anywhere(spark, tmp_path):
+    df = spark.createDataFrame([("a", None)], "k string, v string")
+    with pytest.raises(Exception, match="NULL"):
+        write_delimited(df, str(tmp_path / "bad"))
+    src = put(tmp_path, "pairs", ["child parent", "a b", "child\tparent", "b  c ", "x"])
+    got = bag(tuple(r) for r in readers.read_pairs(spark, src).collect())
+    assert got == bag([("a", "b"), ("b", "c")])
