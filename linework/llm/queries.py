@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.llm import packing, token_planes
+from linework.llm import minhash, packing, token_planes
 from linework.session import work_dir
 from linework.sources.tables import load_table
 
@@ -25,3 +25,8 @@ def stored_token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and return their pieces."""
     return packing.pack_documents(load_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json"), end_id=1)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents that share three quarters of their five-word shingles."""
+    return minhash.near_duplicates(load_table(spark, tables_dir, "documents"))
