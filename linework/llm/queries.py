@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.llm import minhash, packing, token_planes
+from linework.llm import decontamination, minhash, packing, token_planes
 from linework.session import work_dir
 from linework.sources.tables import load_table
 
@@ -30,3 +30,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents that share three quarters of their five-word shingles."""
     return minhash.near_duplicates(load_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the benchmark items that occur in each document."""
+    return decontamination.find_leaks(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"))
