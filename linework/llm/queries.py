@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.llm import decontamination, minhash, packing, token_planes
+from linework.llm import decontamination, minhash, packing, token_planes, toxicity
 from linework.session import work_dir
 from linework.sources.tables import load_table
 
@@ -35,3 +35,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the benchmark items that occur in each document."""
     return decontamination.find_leaks(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents for toxicity, learning from labels that are not held out."""
+    return toxicity.score_documents(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))
