@@ -3,10 +3,11 @@
 1. Documents with equal shingle sets form one class; only classes are compared.
 2. Each class has many universal-hash minima, cut into bands.  Classes that agree on
    a band meet in a bucket.
-3. Every class is checked against one centre of its buckets.  A group of thousands of
-   near copies so takes one check per member, not one per pair.
-4. Classes of a bucket that are still apart are checked against each other, so no
-   proposed link is left out.
+3. Every class is checked against one centre: the class of its buckets that meets most
+   others, which is the least edited text of a group.  A group of thousands of near
+   copies so takes one check per member, not one per pair.
+4. Classes of a bucket that are still apart are compared by all their minima, in blocks
+   of bounded size, and the close ones are checked, so no proposed link is left out.
 5. Large-star and small-star steps turn confirmed links into components.
 """
 
@@ -21,24 +22,29 @@ from pyspark.sql import functions as F
 
 from linework.llm.buffers import mix
 from linework.llm.components import connected_components
+from linework.llm.runs import runs
 from linework.llm.shingles import shingle_sets
 from linework.session import work_dir
 
 #: 32 bands of 4 minima: a pair with similarity 0.75 shares none in 5 of a million cases.
 BANDS, ROWS = 32, 4
+#: Minima kept to estimate similarity; the bands use the first of them.
+MINIMA = 256
 #: Pairs whose minima agree on less than this share are not compared in full; a pair with
-#: similarity 0.75 is over five standard deviations away.
-SKETCH_FLOOR = 0.55
+#: similarity 0.75 is over four and a half standard deviations away.
+SKETCH_FLOOR = 0.625
+#: Members of one bucket compared in one block.
+BLOCK_ROWS = 1_024
 
 _random = np.random.default_rng(1999)
-_FACTOR, _SHIFT = _random.integers(1, 2**63, (2, BANDS * ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTOR, _SHIFT = _random.integers(1, 2**63, (2, MINIMA), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def minima(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Minima of each set under each universal hash, one row per set; no set is empty."""
-    out = np.empty((len(offsets) - 1, BANDS * ROWS), np.uint32)
+    out = np.empty((len(offsets) - 1, MINIMA), np.uint32)
     low = hashes >> np.uint64(32)
-    for k in range(BANDS * ROWS):
+    for k in range(MINIMA):
         value = ((low * _FACTOR[k] + _SHIFT[k]) >> np.uint64(32)).astype(np.uint32)
         out[:, k] = np.minimum.reduceat(value, offsets[:-1])
     return out
@@ -64,7 +70,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 least = minima(hashes, starts)
                 key = np.zeros((len(full), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for k in range(ROWS):
-                    key = mix(key + least[:, k::ROWS])
+                    key = mix(key + least[:, k : BANDS * ROWS : ROWS])
                 for i, b, s in zip(full.tolist(), key.view(np.int64), least.astype(np.uint8)):
                     bands[i], sketch[i] = b, s.tobytes()
             yield pa.RecordBatch.from_arrays(
@@ -127,8 +133,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sketches = stored(docs.mapInArrow(_sketch, schema), "sketches")
     classes = sketches.where("vertex is not null").dropDuplicates(["vertex"])
     members = classes.select("vertex", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("vertex").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(members.join(shared.drop("n"), "bucket"), "buckets")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = stored(members.join(shared, "bucket"), "buckets")
+    meets = buckets.groupBy("vertex").agg(F.sum("n").alias("meets"))
+    rank = F.struct("meets", "vertex")
+    centres = buckets.join(meets, "vertex").groupBy("bucket").agg(F.max(rank).alias("centre"))
 
     wanted = buckets.select("vertex").distinct().join(classes.select("vertex", "doc_id", "n_shingles", "sketch"), "vertex")
     wanted = stored(wanted, "wanted")
@@ -146,20 +155,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             pairs = pairs.join(sets.select(F.col("vertex").alias(side), F.col("shingles").alias(f"set_{side}")), side)
         return pairs.select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long")
 
-    first = buckets.groupBy("vertex").agg(F.min("centre").alias("b")).where("vertex > b").select(F.col("vertex").alias("a"), "b")
+    first = buckets.join(centres, "bucket").groupBy("vertex").agg(F.max("centre").alias("centre"))
+    first = first.select(F.col("vertex").alias("a"), F.col("centre.vertex").alias("b")).where("a != b")
     links = stored(confirmed(first), "links")
     found = connected_components(links)
 
     part = F.coalesce("component", "vertex").alias("part")
     placed = buckets.join(found, "vertex", "left").select("bucket", "vertex", part)
-    apart = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    placed = stored(placed.join(apart.select("bucket"), "bucket"), "apart")
-    sizes = placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
-    others = placed.join(largest, "bucket").where("part != largest")
-    other = others.select("bucket", F.col("vertex").alias("a"), F.col("part").alias("part_a"))
-    rest = other.join(placed, "bucket").where("part_a != part").select(F.greatest("a", "vertex").alias("a"), F.least("a", "vertex").alias("b")).distinct()
-    found = connected_components(links.unionByName(stored(confirmed(rest), "more_links")))
+    apart = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low < high")
+    placed = stored(placed.join(apart.select("bucket", "n"), "bucket"), "apart")
+    found = connected_components(links.unionByName(stored(confirmed(_apart(placed, classes)), "more_links")))
 
     joined = sketches.select("doc_id", "n_shingles", "vertex").join(found, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     joined = stored(joined, "joined")
@@ -169,9 +174,41 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _apart(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of one bucket that lie in different parts and may be similar.
+
+    A bucket is dealt into blocks of about ``BLOCK_ROWS`` members, and each task sees two
+    blocks.  A pair that shares several buckets is reported from the first alone.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    own = F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int")
+    dealt = placed.withColumn("blocks", blocks).withColumn("own", own)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "vertex", "part")
+    dealt = dealt.join(classes.select("vertex", "bands", "sketch"), "vertex").select("bucket", "low", "high", "own", "vertex", "part", "bands", "sketch")
+    return dealt.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInArrow(_compare, "a long, b long")
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in runs(batches, 3):
+        bucket, low, high = (group[k][0].as_py() for k in range(3))
+        own, vertex, part = (group[k].to_numpy() for k in (3, 4, 5))
+        bands = group[6].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        sketch = np.frombuffer(b"".join(group[7].to_pylist()), np.uint8).reshape(-1, MINIMA)
+        found = []
+        for i in range(len(vertex) - 1):
+            rest = np.flatnonzero((part[i + 1 :] != part[i]) & ((low == high) | (own[i + 1 :] != own[i]))) + i + 1
+            rest = rest[(sketch[rest] == sketch[i]).mean(axis=1) >= SKETCH_FLOOR]
+            same = bands[rest] == bands[i]
+            rest = rest[bands[i][same.argmax(axis=1)] == bucket]
+            found += [(vertex[i], vertex[j]) for j in rest]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+
 def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose minima agree often enough to be worth a full comparison."""
     for batch in batches:
         if len(batch):
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("sketch_a", "sketch_b"))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, MINIMA) for c in ("sketch_a", "sketch_b"))
             yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= SKETCH_FLOOR))
