@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.llm import decontamination, minhash, packing, token_planes, toxicity
+from linework.llm import decontamination, minhash, packing, pseudonyms, token_planes, toxicity
 from linework.session import work_dir
 from linework.sources.tables import load_table
 
@@ -40,3 +40,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents for toxicity, learning from labels that are not held out."""
     return toxicity.score_documents(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "set your own key") -> DataFrame:
+    """Return all documents with personal values replaced by linked pseudonyms."""
+    return pseudonyms.pseudonymise(load_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
