@@ -174,6 +174,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """Return one row of ``docs`` for each group of near duplicates, with all its columns.
+
+    The row with the smallest ``doc_id`` stays, and one of several with the same id.
+    Rows without an id stay.
+    """
+    kept = near_duplicates(docs, percent).where("kept and doc_id is not null").select("doc_id").distinct()
+    single = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(docs.where("doc_id is null")).select(docs.columns)
+
+
 def _apart(placed: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of one bucket that lie in different parts and may be similar.
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.llm import decontamination, minhash, packing, pseudonyms, token_planes, toxicity
+from linework.llm import decontamination, minhash, packing, pseudonyms, quality, token_planes, toxicity
 from linework.session import work_dir
 from linework.sources.tables import load_table
 
@@ -45,3 +45,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "set your own key") -> DataFrame:
     """Return all documents with personal values replaced by linked pseudonyms."""
     return pseudonyms.pseudonymise(load_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge all documents by base rules and by limits of their language and source."""
+    return quality.apply_rules(load_table(spark, tables_dir, "documents"))
