@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.llm import decontamination, minhash, packing, pseudonyms, quality, token_planes, toxicity
+from linework.llm import decontamination, minhash, packing, passages, pseudonyms, quality, token_planes, toxicity
 from linework.session import work_dir
 from linework.sources.tables import load_table
 
@@ -50,3 +50,8 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "se
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge all documents by base rules and by limits of their language and source."""
     return quality.apply_rules(load_table(spark, tables_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages that an earlier document has and return a digest of what is left."""
+    return passages.drop_repeated_passages(load_table(spark, tables_dir, "documents")).drop("text")
