@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.llm import decontamination, minhash, packing, passages, pseudonyms, quality, token_planes, toxicity
+from linework.llm import decontamination, minhash, packing, passages, pseudonyms, quality, repeats, token_planes, toxicity
 from linework.session import work_dir
 from linework.sources.tables import load_table
 
@@ -55,3 +55,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove passages that an earlier document has and return a digest of what is left."""
     return passages.drop_repeated_passages(load_table(spark, tables_dir, "documents")).drop("text")
+
+
+def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove all copies of long repeated strings and return a digest of what is left."""
+    return repeats.drop_repeated_strings(load_table(spark, tables_dir, "documents")).drop("kept")
