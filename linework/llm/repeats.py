@@ -3,8 +3,8 @@
 Every 400-byte window has an anchor: its 32-byte string with the least hash.  Equal windows
 have equal anchors, so neighbouring windows with the same anchor travel together as one
 piece, and only pieces whose anchor occurs again are compared at all.  The partition that
-owns an anchor orders all suffixes of its distinct pieces column by column; neighbours with
-400 bytes in common are repeats.  Identical pieces enter that order once.
+owns an anchor orders the suffixes of its distinct pieces column by column; neighbours with
+a long common prefix hold the repeats.  Identical pieces enter that order once.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from linework.session import work_dir
 WINDOW = 400
 GRAM = 32
 BLOCK_BYTES = 2 << 20
+#: Bytes that make one symbol of the suffix order, and the whole symbols of any window.
+SYMBOL = 8
+COMMON = (WINDOW - SYMBOL + 1) // SYMBOL
 #: Bytes of distinct pieces ordered at once; the pieces of one anchor stay together.
 COLLECTION_BYTES = 1 << 20
 
@@ -41,17 +44,18 @@ def _sliding_least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[size - 1 : size - 1 + n])
 
 
-def _pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield ``(first, last, data, offsets, text, start, end, anchor)`` for blocks of texts.
+def _pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield ``(first, last, data, offsets, text, start, end, anchor, shift)`` for blocks of texts.
 
-    A piece ``data[start:end]`` covers neighbouring windows of one text with one anchor.
+    A piece ``data[start:end]`` covers neighbouring windows of one text with one anchor,
+    which lies ``shift`` bytes after a whole number of symbols.
     """
     data, offsets = as_buffers(texts)
     for first, last in slices(offsets, BLOCK_BYTES):
         block, border = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         empty = np.empty(0, np.int64)
         if len(block) < WINDOW:
-            yield first, last, block, border, empty, empty, empty, np.empty(0, np.uint64)
+            yield first, last, block, border, empty, empty, empty, np.empty(0, np.uint64), empty
             continue
         at = np.arange(len(block) - GRAM + 1)
         grams = SpanHash(block)(at, at + GRAM)
@@ -66,22 +70,40 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
         begins[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
         starts = np.flatnonzero(begins)
         stops = np.append(starts[1:], len(window)) - 1 if len(starts) else starts
-        yield first, last, block, border, text[starts], window[starts], window[stops] + WINDOW, grams[least[starts]]
+        yield first, last, block, border, text[starts], window[starts], window[stops] + WINDOW, grams[least[starts]], (least[starts] - window[starts]) % SYMBOL
 
 
 def _repeated(group: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return np.bincount(group)[group] > 1 if len(group) else np.empty(0, bool)
 
 
-def _shared_windows(pieces: list[bytes]) -> dict[int, np.ndarray]:
-    """For each piece, where windows start that another piece has as well."""
-    who, length, common = common_prefixes(pieces)
-    twin = common >= WINDOW
+def _shared_windows(pieces: list[bytes], shifts: list[int]) -> dict[int, np.ndarray]:
+    """For each piece, where windows start that another piece has as well.
+
+    Equal windows lie alike around their anchor.  So ``SYMBOL`` bytes make one symbol, cut
+    from ``shifts`` on in step with the anchor, and equal windows have ``COMMON`` symbols in
+    common.  The few bytes at both ends decide between the windows around such a match.
+    """
+    strings = [np.frombuffer(p, np.uint64, (len(p) - s) // SYMBOL, s) for p, s in zip(pieces, shifts)]
+    who, length, common = common_prefixes(strings)
+    twin = common >= COMMON
     twin[:-1] |= twin[1:].copy()
-    found = defaultdict(list)
-    for piece, size in zip(who[twin].tolist(), length[twin].tolist()):
-        found[piece].append(len(pieces[piece]) - size)
-    return {piece: np.sort(starts) for piece, starts in found.items()}
+    who, length = who[twin], length[twin]
+    size, symbols, shift = np.array([len(p) for p in pieces]), np.array([len(s) for s in strings]), np.array(shifts)
+    start = (shift[who] + SYMBOL * (symbols[who] - length))[:, None] - np.arange(SYMBOL)
+    piece = np.repeat(who, SYMBOL)
+    start = start.ravel()
+    fits = (start >= 0) & (start + WINDOW <= size[piece])
+    piece, start = piece[fits], start[fits]
+    at = (np.cumsum(size) - size)[piece] + start
+    keys = SpanHash(np.frombuffer(b"".join(pieces), np.uint8))(at, at + WINDOW)
+    _, same, count = np.unique(keys, return_inverse=True, return_counts=True)
+    again = count[same] > 1
+    piece, start = piece[again], start[again]
+    order = np.lexsort((start, piece))
+    piece, start = piece[order], start[order]
+    cut = np.flatnonzero(np.diff(piece)) + 1
+    return {int(piece[a]): own for a, own in zip([0, *cut.tolist()], np.split(start, cut))} if len(piece) else {}
 
 
 def _spans(starts: np.ndarray) -> np.ndarray:
@@ -93,22 +115,23 @@ def _spans(starts: np.ndarray) -> np.ndarray:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find the repeated spans of all pieces of one partition."""
     places: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-    anchors: dict[int, set[bytes]] = defaultdict(set)
+    anchors: dict[int, dict[bytes, int]] = defaultdict(dict)
     for batch in batches:
-        for anchor, owner, start, piece in zip(*(batch.column(k).to_pylist() for k in range(1, 5))):
+        for anchor, owner, start, shift, piece in zip(*(batch.column(k).to_pylist() for k in range(1, 6))):
             places[piece].append((owner, start))
-            anchors[anchor].add(piece)
+            anchors[anchor][piece] = shift
     spans = {piece: np.array([[0, len(piece)]]) for piece, at in places.items() if len(at) > 1}
 
-    def order(collection: list[bytes]) -> None:
-        for piece, starts in _shared_windows(collection).items():
-            spans.setdefault(collection[piece], _spans(starts))
+    def order(collection: list[tuple[bytes, int]]) -> None:
+        pieces, shifts = zip(*collection)
+        for piece, starts in _shared_windows(pieces, shifts).items():
+            spans.setdefault(pieces[piece], _spans(starts))
 
-    collection: list[bytes] = []
+    collection: list[tuple[bytes, int]] = []
     held = 0
     for group in anchors.values():
         if len(group) > 1:
-            collection += sorted(group)
+            collection += group.items()
             held += sum(map(len, group))
             if held >= COLLECTION_BYTES:
                 order(collection)
@@ -143,26 +166,26 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners = batch.column(0).to_numpy()
-            for first, last, _, _, text, _, _, anchor in _pieces(batch.column(1)):
+            for first, last, _, _, text, _, _, anchor, _ in _pieces(batch.column(1)):
                 yield from send(owners[first:last], owners[first:last], text, anchor, parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners = batch.column(0).to_numpy()
-            for first, last, block, border, text, start, end, anchor in _pieces(batch.column(1)):
+            for first, last, block, border, text, start, end, anchor, shift in _pieces(batch.column(1)):
                 edge, again = np.searchsorted(text, np.arange(last - first + 1)), np.zeros(len(text), bool)
                 for i in range(last - first):
                     own = slice(edge[i], edge[i + 1])
                     again[own] = among(anchor[own], found_keys(batch.column(2)[first + i]))
-                text, start, end, anchor = text[again], start[again], end[again], anchor[again]
+                text, start, end, anchor, shift = (x[again] for x in (text, start, end, anchor, shift))
                 raw = block.tobytes()
                 part = ((anchor >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(part), pa.array(anchor.view(np.int64)), pa.array(owners[first:last][text]), pa.array(start - border[text]),
+                        pa.array(part), pa.array(anchor.view(np.int64)), pa.array(owners[first:last][text]), pa.array(start - border[text]), pa.array(shift),
                         pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary()),
                     ],
-                    names=["part", "anchor", "owner", "start", "piece"],
+                    names=["part", "anchor", "owner", "start", "shift", "piece"],
                 )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +217,7 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
 
     anchors = stored(answer(rows.select("owner", "text").mapInArrow(ask, SENT), parts, _repeated), "anchors")
     near = rows.join(gathered(anchors), "owner").select("owner", "text", "found")
-    pieces = near.mapInArrow(cut, "part int, anchor long, owner long, start long, piece binary")
+    pieces = near.mapInArrow(cut, "part int, anchor long, owner long, start long, shift long, piece binary")
     spans = stored(pieces.repartitionById(parts, F.col("part")).mapInArrow(_compare, "owner long, found binary"), "spans")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.join(gathered(spans), "owner", "left").select("doc_id", "text", "found").mapInArrow(

@@ -12,8 +12,8 @@ from __future__ import annotations
 import numpy as np
 
 
-def common_prefixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return all suffixes in order as ``(string, length, common)``.
+def common_prefixes(strings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return all suffixes of integer strings in order as ``(string, length, common)``.
 
     ``common`` is the length of the prefix that a suffix shares with the one before it.
     Strings end in marks of their own, so a match never runs past an end.
@@ -21,12 +21,13 @@ def common_prefixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nd
     m = len(strings)
     sizes = np.array([len(s) for s in strings], np.int64)
     ends = np.cumsum(sizes)
-    # Symbols 1 to 256; 0 stands before the first symbol of a string.
-    symbols = np.frombuffer(b"".join(strings), np.uint8).astype(np.uint16) + 1
+    # Ranks from 1 on; 0 stands before the first symbol of a string.
+    kinds, symbols = np.unique(np.concatenate(strings), return_inverse=True)
+    symbols = (symbols + 1).astype(np.min_scalar_type(len(kinds) + 1))
 
     def before(who: np.ndarray, length: int) -> np.ndarray:
         left = sizes[who] > length
-        out = np.zeros(len(who), np.uint16)
+        out = np.zeros(len(who), symbols.dtype)
         out[left] = symbols[ends[who[left]] - length - 1]
         return out
 

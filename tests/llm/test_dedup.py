@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from linework.llm import decontamination, minhash, passages, repeats
@@ -116,7 +117,7 @@ def test_suffixes_are_ordered_with_their_common_prefixes():
     rng = random.Random(3)
     for _ in range(60):
         strings = [bytes(rng.choices(b"ab", k=rng.randint(0, 12))) for _ in range(rng.randint(1, 8))]
-        who, length, common = common_prefixes(strings)
+        who, length, common = common_prefixes([np.frombuffer(s, np.uint8) for s in strings])
         got = [strings[i][len(strings[i]) - n :] for i, n in zip(who, length)]
         assert got == sorted(s[i:] for s in strings for i in range(len(s) + 1))
         assert all(c == len(os.path.commonprefix([a, b])) for a, b, c in zip(got, got[1:], common[1:]))
