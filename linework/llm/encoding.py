@@ -19,6 +19,9 @@ from linework.llm.buffers import as_buffers, slices
 #: Words remembered by one worker before it starts afresh, which bounds memory.
 REMEMBERED_WORDS = 600_000
 
+#: Text encoded at once; a word that repeats in it is looked up once.
+ENCODED_BYTES = 4 << 20
+
 #: Byte values of the white space at which texts are cut: blank and line feed.
 _CUT = np.zeros(256, bool)
 _CUT[[0x20, 0x0A]] = True
@@ -45,7 +48,7 @@ def encode_texts(texts: pa.Array | pa.ChunkedArray, vocabulary: str, end_id: int
     """Yield each text's ids with ``end_id`` appended; a null text is empty."""
     data, offsets = as_buffers(texts)
     end = np.array([end_id], np.uint32)
-    for first, last in slices(offsets):
+    for first, last in slices(offsets, ENCODED_BYTES):
         begin = offsets[first]
         ids, cut = encoder(vocabulary).encode(data[begin : offsets[last]], offsets[first : last + 1] - begin)
         for a, b in zip(cut[:-1].tolist(), cut[1:].tolist()):
