@@ -51,22 +51,12 @@ def _reason(*checks: tuple[Column, str]) -> Column:
 
 
 def distinct_on(df: DataFrame, key: str) -> DataFrame:
-    """Collapse re-delivered copies: rows equal in ``key`` are whole-row copies.
-
-    Only the keys cross a shuffle to find the repeated ones; rows with a
-    unique key stay where they are, and just the rows of repeated keys are
-    de-duplicated.  The repeated keys are broadcast when their measured count
-    allows, so the bulk of the rows (long text lines) is never shuffled;
-    beyond the limit both joins shuffle.  The key count reads only the key
-    column.
-    """
-    from linework.operators.joins import BROADCAST_ROW_LIMIT
+    """Keep one of the re-delivered copies of each ``key``: one scan and one shuffle.
 
-    repeated = df.groupBy(key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1).select(key)
-    keys = F.broadcast(repeated) if repeated.count() <= BROADCAST_ROW_LIMIT else repeated
-    single = df.join(keys, key, "left_anti")
-    copies = df.join(keys, key, "left_semi").dropDuplicates([key])
-    return single.unionByName(copies)
+    Rows without a key are not copies of each other and all stay.
+    """
+    alone = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    return df.withColumn("_alone", alone).dropDuplicates([key, "_alone"]).drop("_alone")
 
 
 def _strip_blanks(line: Column) -> Column:

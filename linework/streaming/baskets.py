@@ -8,20 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linework.functions.time import utc_date
 from linework.sources.parse import basket_items
+from linework.streaming.state import keep_state_on_disk
 from linework.streaming.store import ChangeLog
 
-# How far out of arrival order a re-delivered transaction may come and still
-# be recognised; copies share their original's arrival time.
-REDELIVERY_WINDOW = "10 days"
-
 
 def start_daily_item_counts(stream: DataFrame, checkpoint: str, log_path: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Baskets per UTC sale day and item, each transaction counted once.
 
-    Late sales update their day: no watermark is set on ``sold_at``.
+    Late sales update their day, however late: no watermark is set.
     """
-    baskets = stream.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["txn_id"])
+    keep_state_on_disk(stream.sparkSession)
+    baskets = stream.dropDuplicates(["txn_id"])
     items = baskets.select(
         utc_date(F.col("sold_at")).alias("day"),
         F.explode(F.array_distinct(basket_items(F.col("line")))).alias("item"),

@@ -37,8 +37,8 @@ def merge_loan_batch(spark: SparkSession, batch: DataFrame, version: str, store_
     returns = lines.where(F.col("file_name") == "S").select("line").distinct()
     if not returned.has(version):
         returned.add(version, returns)
-    all_returns = returned.before(version).unionByName(returns)
-    kept = outstanding.before(version).unionByName(borrowed).distinct().join(all_returns, "line", "left_anti")
+    all_returns = returned.current()
+    kept = outstanding.latest().unionByName(borrowed).distinct().join(all_returns, "line", "left_anti")
     outstanding.write(version, kept)
     return True
 
@@ -47,8 +47,8 @@ def stored_outstanding(spark: SparkSession, store_path: str) -> DataFrame:
     return VersionedTable(spark, f"{store_path}/outstanding", LINES_SCHEMA).latest()
 
 
-# Version name of the batch of entries with no logging time; sorts after every date.
-UNDATED = "9999-12-31-undated"
+# Version name of the batch of entries with no logging time.
+UNDATED = "undated"
 
 
 def outstanding_loans_merge(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
