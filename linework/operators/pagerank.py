@@ -132,9 +132,14 @@ def iterate(graph: DataFrame, n_vertices: int, start_round: int = 0, max_rounds:
 def ranked_graph_line(page: str = "page", rank: str = "rank", links: str = "links"):
     """``page rank target ...`` with single spaces; a NULL rank is written ``null``.
 
-    Ranks use Spark's double-to-text cast, which reads back as the same double.
+    Ranks use Spark's double-to-text cast, which reads back as the same double,
+    written without an exponent down to 1e-20.
     """
-    rank_text = F.coalesce(F.col(rank).cast("string"), F.lit("null"))
+    short = F.col(rank).cast("string")
+    plain = F.regexp_replace(short.try_cast("decimal(38,20)").cast("string"), "(\\.[0-9]*?)0+$", "$1")
+    plain = F.regexp_replace(plain, "\\.$", ".0")
+    same = plain.try_cast("double") == F.col(rank)
+    rank_text = F.coalesce(F.when(short.contains("E") & same, plain), short, F.lit("null"))
     return F.concat_ws(" ", F.col(page), rank_text, F.col(links))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linework.session import work_dir
+from linework.sources import files
+from linework.sources.parse import Parsed
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
@@ -19,3 +21,10 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else work_dir(spark, job)
+
+
+def quarantine(spark: SparkSession, parsed: Parsed, job: str, output_dir: str | None) -> DataFrame:
+    """Return the valid rows; ids and reasons of the others go to ``<output_dir>/rejects``."""
+    out = output_folder(spark, job, output_dir)
+    parsed.rejects.write.parquet(files.free(spark, f"{out}/rejects"))
+    return parsed.valid

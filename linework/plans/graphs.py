@@ -10,25 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators import graph as ops
-from linework.plans.common import output_folder, store
+from linework.plans.common import output_folder, quarantine, store
 from linework.sources import files, parse
 from linework.sources.tables import load_table
 from linework.sources.text import tuple_line, write_lines
 
 
-def parse_vertex_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """line_id, vertex, neighbours for every valid adjacency line."""
-    return parse.parse_vertex_adjacency(load_table(spark, tables_dir, "adjacency_lines")).valid
+def parse_vertex_adjacency(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """line_id, vertex, neighbours for every valid adjacency line; the other lines go to ``<output_dir>/rejects``."""
+    return quarantine(spark, parse.parse_vertex_adjacency(load_table(spark, tables_dir, "adjacency_lines")), "parse_vertex_adjacency", output_dir)
 
 
 def undirected_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct symmetric (src, dst), with a self-loop for each line head."""
-    return ops.symmetric_edges(parse_vertex_adjacency(spark, tables_dir))
+    return ops.symmetric_edges(parse.parse_vertex_adjacency(load_table(spark, tables_dir, "adjacency_lines")).valid)
 
 
 def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vertex id: id, heads_line."""
-    return ops.adjacency_vertices(parse_vertex_adjacency(spark, tables_dir))
+    return ops.adjacency_vertices(parse.parse_vertex_adjacency(load_table(spark, tables_dir, "adjacency_lines")).valid)
 
 
 def min_label_round(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,15 +44,14 @@ def components_in(spark: SparkSession, edges: DataFrame, vertices: DataFrame, ou
     """
     def save(r: int, e: DataFrame) -> DataFrame:
         path = f"{out}/round-{r:04d}"
-        if files.completed(spark, path):
-            return spark.read.parquet(path)
-        return store(e, path)
+        saved = files.finished(spark, path)
+        return spark.read.parquet(saved) if saved else store(e, files.free(spark, path))
 
     done = sorted(
-        int(n.split("-")[1]) for n in files.child_names(spark, out)
+        int(n[6:10]) for n in files.child_names(spark, out)
         if n.startswith("round-") and files.completed(spark, f"{out}/{n}")
     )
-    start = (done[-1], spark.read.parquet(f"{out}/round-{done[-1]:04d}")) if done else None
+    start = (done[-1], spark.read.parquet(files.finished(spark, f"{out}/round-{done[-1]:04d}"))) if done else None
     return ops.connected_components(edges, vertices, save, start)
 
 
@@ -60,16 +59,19 @@ def connected_components_job(spark: SparkSession, tables_dir: str, output_dir: s
     """Smallest-id component label per vertex, written as ``(id,component)`` lines.
 
     Returns id, component.  Rerun on the same folder after a stop, the job
-    resumes from the last stored round.
+    resumes from the last stored round, and writes the text if it is missing.
     """
     out = output_folder(spark, "connected_components", output_dir)
-    if files.completed(spark, f"{out}/table"):
-        return spark.read.parquet(f"{out}/table")
-    adjacency = parse_vertex_adjacency(spark, tables_dir)
-    edges = ops.symmetric_edges(adjacency, loops_for_heads=False)
-    labels = components_in(spark, edges, ops.adjacency_vertices(adjacency), f"{out}/rounds")
-    labels = store(labels, f"{out}/table")
-    write_lines(labels, tuple_line(F.col("id"), F.col("component")), f"{out}/text")
+    table = files.finished(spark, f"{out}/table")
+    if table:
+        labels = spark.read.parquet(table)
+    else:
+        adjacency = parse.parse_vertex_adjacency(load_table(spark, tables_dir, "adjacency_lines")).valid
+        edges = ops.symmetric_edges(adjacency, loops_for_heads=False)
+        labels = components_in(spark, edges, ops.adjacency_vertices(adjacency), f"{out}/rounds")
+        labels = store(labels, files.free(spark, f"{out}/table"))
+    if not files.finished(spark, f"{out}/text"):
+        write_lines(labels, tuple_line(F.col("id"), F.col("component")), files.free(spark, f"{out}/text"))
     return labels
 
 
@@ -83,7 +85,7 @@ def component_tuple_export(spark: SparkSession, tables_dir: str, output_dir: str
     """The ``(id,component)`` lines of the component job, read back from its text output."""
     out = output_folder(spark, "component_tuples", output_dir)
     connected_components_job(spark, tables_dir, out)
-    return spark.read.text(f"{out}/text").select(F.col("value").alias("line"))
+    return spark.read.text(files.finished(spark, f"{out}/text")).select(F.col("value").alias("line"))
 
 
 ADJACENCY_SQL = """

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from linework.operators.closure import transitive_closure
 from linework.operators.relational import two_hop
-from linework.plans.common import output_folder, store
+from linework.plans.common import output_folder, quarantine, store
 from linework.session import cut_lineage
 from linework.sources import parse
 from linework.sources.tables import load_table
 from linework.sources.text import delimited, write_lines
 
 
-def parse_kinship_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed pairs: line_id, file_name, child, parent (header lines skipped)."""
-    return parse.parse_kinship_pairs(load_table(spark, tables_dir, "kinship_lines")).valid
+def parse_kinship_pairs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed pairs: line_id, file_name, child, parent (header lines skipped); the other lines go to ``<output_dir>/rejects``."""
+    return quarantine(spark, parse.parse_kinship_pairs(load_table(spark, tables_dir, "kinship_lines")), "parse_kinship_pairs", output_dir)
 
 
 def kinship_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def kinship_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every job here reads them several times (hot-key detection and both sides
     of a self-join), so they are computed once and read back.
     """
-    return cut_lineage(parse_kinship_pairs(spark, tables_dir).select("child", "parent").distinct())
+    return cut_lineage(parse.parse_kinship_pairs(load_table(spark, tables_dir, "kinship_lines")).valid.select("child", "parent").distinct())
 
 
 def grandparent_paths(spark: SparkSession, tables_dir: str) -> DataFrame:

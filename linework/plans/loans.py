@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from linework.functions.text import text_before_tab
 from linework.operators.relational import difference
-from linework.plans.common import output_folder, store
+from linework.plans.common import output_folder, quarantine, store
 from linework.sources import parse
 from linework.sources.tables import load_table
 from linework.sources.text import write_lines
 
 
-def parse_loan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed loan entries: entry_id, side, name, book_id, logged_at."""
-    return parse.parse_loan_records(load_table(spark, tables_dir, "loan_lines")).valid
+def parse_loan_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed loan entries: entry_id, side, name, book_id, logged_at; the other lines go to ``<output_dir>/rejects``."""
+    return quarantine(spark, parse.parse_loan_records(load_table(spark, tables_dir, "loan_lines")), "parse_loan_records", output_dir)
 
 
 def side_lines(loan_lines: DataFrame, side: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linework.operators import graph as ops
 from linework.operators.joins import hot_keys, salted_join
-from linework.plans.common import output_folder, store
+from linework.plans.common import output_folder, quarantine, store
 from linework.plans.graphs import components_in
 from linework.session import work_dir
 from linework.sources import parse
@@ -21,14 +21,14 @@ from linework.sources.tables import load_table
 from linework.sources.text import write_lines
 
 
-def parse_road_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """line_id, src, dst for every valid road line."""
-    return parse.parse_road_edges(load_table(spark, tables_dir, "road_lines")).valid
+def parse_road_edges(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """line_id, src, dst for every valid road line; the other lines go to ``<output_dir>/rejects``."""
+    return quarantine(spark, parse.parse_road_edges(load_table(spark, tables_dir, "road_lines")), "parse_road_edges", output_dir)
 
 
 def road_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Road ends per college: id, degree."""
-    return ops.end_degrees(parse_road_edges(spark, tables_dir))
+    return ops.end_degrees(parse.parse_road_edges(load_table(spark, tables_dir, "road_lines")).valid)
 
 
 def degree_parity(degrees: DataFrame) -> DataFrame:
@@ -60,13 +60,13 @@ def road_components(spark: SparkSession, roads: DataFrame) -> DataFrame:
 
 def euler_circuit_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """n_odd, all_even, connected and has_circuit for the whole road network."""
-    roads = parse_road_edges(spark, tables_dir)
+    roads = parse.parse_road_edges(load_table(spark, tables_dir, "road_lines")).valid
     return ops.euler_circuit(roads, road_components(spark, roads))
 
 
 def road_component_euler(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per component: component, n_colleges, n_roads, n_odd, has_circuit."""
-    roads = parse_road_edges(spark, tables_dir)
+    roads = parse.parse_road_edges(load_table(spark, tables_dir, "road_lines")).valid
     labels = road_components(spark, roads)
     per_college = ops.end_degrees(roads).join(labels, "id").groupBy("component").agg(
         F.count("*").alias("n_colleges"), F.count_if(F.col("degree") % 2 != 0).alias("n_odd")

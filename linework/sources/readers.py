@@ -24,15 +24,16 @@ def read_pairs(spark: SparkSession, path: str, header: str | None = "child",
                id_type: str = "string") -> DataFrame:
     """Two-column relation (``a b`` per line, blanks between): src, dst.
 
-    Lines whose first field equals ``header`` are skipped wherever they occur;
-    malformed lines are dropped.  ``id_type`` casts both columns.
+    Lines whose first field equals ``header`` are skipped wherever they occur; with
+    ``header=None`` no line is a header.  Lines without exactly two fields of
+    ``id_type`` are set aside.
     """
-    lines = _lines(spark, path).withColumn("file_name", F.lit(path))
+    fields = F.split(F.regexp_replace("line", "^[ \\t]+|[ \\t]+$", ""), "[ \\t]+")
+    pairs = read_lines(spark, path).select(fields.alias("f")).where(F.size("f") == 2)
     if header is not None:
-        fields = F.split(F.regexp_replace("line", "^[ \\t]+|[ \\t]+$", ""), "[ \\t]+")
-        lines = lines.where(~F.coalesce(F.get(fields, 0) == header, F.lit(False)))
-    pairs = parse.parse_kinship_pairs(lines).valid
-    return pairs.select(F.col("child").cast(id_type).alias("src"), F.col("parent").cast(id_type).alias("dst"))
+        pairs = pairs.where(F.col("f")[0] != header)
+    src, dst = (F.col("f")[k].try_cast(id_type) for k in (0, 1))
+    return pairs.select(src.alias("src"), dst.alias("dst")).where("src is not null and dst is not null")
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:

@@ -153,3 +153,23 @@ def test_salted_paths_match_unsalted_results(spark, medium, monkeypatch):
     plain = bag(roads.road_component_euler(spark, medium).collect())
     monkeypatch.setattr(joins, "SKEW_MIN_ROWS", 0)
     assert bag(roads.road_component_euler(spark, medium).collect()) == plain
+
+
+def test_components_job_resumes_past_unfinished_folders(spark, small, tmp_path):
+    want = {r.id: r.component for r in graphs.connected_components_job(spark, small, str(tmp_path / "full")).collect()}
+    out = tmp_path / "stopped"
+    for name in ("rounds/round-0001", "table", "text"):
+        (out / name).mkdir(parents=True)
+        (out / name / "part-00000").write_text("half a li")
+    got = graphs.connected_components_job(spark, small, str(out))
+    assert {r.id: r.component for r in got.collect()} == want
+    lines = {r.line for r in graphs.component_tuple_export(spark, small, str(out)).collect()}
+    assert lines == {f"({k},{v})" for k, v in want.items()}
+
+
+def test_malformed_lines_are_set_aside_with_a_reason(spark, tmp_path):
+    rows = [(1, "1 2"), (2, ""), (3, "1"), (4, "a b"), (5, None)]
+    spark.createDataFrame(rows, "line_id long, line string").write.parquet(str(tmp_path / "road_lines.parquet"))
+    assert [r.src for r in roads.parse_road_edges(spark, str(tmp_path), str(tmp_path / "out")).collect()] == [1]
+    rejects = {r.id: r.reason for r in spark.read.parquet(str(tmp_path / "out/rejects")).collect()}
+    assert set(rejects) == {2, 3, 4, 5} and all(rejects.values())

@@ -130,3 +130,33 @@ def test_resume_after_a_converged_round(spark, tmp_path):
     shutil.rmtree(os.path.join(stopped, "final"))
     resumed = pages.pagerank_job(spark, str(src), stopped).collect()
     assert bag((r.page, r.rank, r.rounds) for r in resumed) == bag((r.page, r.rank, r.rounds) for r in full)
+
+
+def _unfinished(path) -> None:
+    """Leave what a stopped write leaves: a part file and no success marker."""
+    path.mkdir(parents=True)
+    (path / "part-00000").write_text("half a li")
+
+
+def test_pagerank_resumes_past_unfinished_folders(spark, tmp_path):
+    # Made-up pages whose ranks keep moving for several rounds.
+    src = tmp_path / "tables"
+    src.mkdir()
+    spark.createDataFrame([(1, "A B C"), (2, "B C"), (3, "C A")], "line_id long, line string").write.parquet(str(src / "link_lines.parquet"))
+    spark.createDataFrame([(1, "A 1"), (2, "B 1"), (3, "C 1")], "line_id long, line string").write.parquet(str(src / "rank_lines.parquet"))
+    want = bag(tuple(r) for r in pages.pagerank_job(spark, str(src), str(tmp_path / "full"), max_rounds=6).collect())
+    out = tmp_path / "stopped"
+    _unfinished(out / "joined")
+    pages.pagerank_job(spark, str(src), str(out), max_rounds=3)
+    _unfinished(out / "round-0004")
+    _unfinished(out / "final.retry-1")
+    # More rounds on the same folder go on from round 3.
+    got = pages.pagerank_job(spark, str(src), str(out), max_rounds=6).collect()
+    assert bag(tuple(r) for r in got) == want and {r.rounds for r in got} == {6}
+    assert bag(tuple(r) for r in pages.pagerank_job(spark, str(src), str(out), max_rounds=6).collect()) == want
+
+
+def test_small_and_large_ranks_are_written_as_plain_decimals(spark):
+    graph = spark.createDataFrame([("a", 0.0001, ["b"]), ("b", 12345678.0, []), ("c", 0.15, [])], "page string, rank double, links array<string>")
+    lines = [r[0] for r in graph.select(pr.ranked_graph_line()).collect()]
+    assert lines == ["a 0.0001 b", "b 12345678.0", "c 0.15"]

@@ -133,3 +133,26 @@ def test_incremental_set_snapshots(spark, tmp_path):
     assert store.snapshots.versions() == ["v1", "v3"]
     reopened = IncrementalSet(spark, str(tmp_path / "set"), "x long", snapshot_every=2)
     assert sorted(r.x for r in reopened.before("v9").collect()) == [0, 1, 2, 3, 4, 10, 11, 12, 13, 14]
+
+
+def test_late_files_and_late_days_count(spark, tmp_path):
+    """Lines landing months out of order, each in a file of its own."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from linework.streaming import words
+
+    day = dt.datetime(2026, 9, 1)
+    rows = [(i, f"word{i % 3}", day + dt.timedelta(days=40 * ((i * 5) % 7)), day) for i in range(14)]
+    df = spark.createDataFrame(rows, "line_id long, line string, loaded_at timestamp, written_at timestamp")
+    for i in range(14):
+        df.where(F.col("line_id") == i).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 3).parquet(str(tmp_path / "in"))
+    words.start_running_word_count(stream, str(tmp_path / "ck"), str(tmp_path / "log")).awaitTermination()
+    got = {r.word: r.n for r in words.running_word_counts(spark, str(tmp_path / "log")).collect()}
+    assert got == {"word0": 5, "word1": 5, "word2": 4}
+    store = str(tmp_path / "store")
+    for name in ("2026-09-02", "2026-09-01"):
+        words.merge_word_counts(spark, df.where(F.col("line_id") % 2 == int(name[-1]) % 2), name, store)
+    assert {r.word: r.n for r in words.stored_word_counts(spark, store).collect()} == got
