@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SENT = "part int, owners binary, ranks binary, sizes binary, keys binary"
-ANSWER = "owner long, found binary"
+PACKED = "part int, owners binary, sizes binary, items binary"
 
 
 def partitions(spark: SparkSession) -> int:
@@ -33,7 +33,7 @@ def send(owners: np.ndarray, ranks: np.ndarray, text: np.ndarray, keys: np.ndarr
     ``text`` gives the index of each key's text, ascending; ``owners`` and ``ranks`` hold
     the row key and the document id of each text.
     """
-    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    part = _part(keys, parts)
     order = np.argsort(part, kind="stable")
     cut = np.searchsorted(part[order], np.arange(parts + 1))
     rows = []
@@ -46,8 +46,50 @@ def send(owners: np.ndarray, ranks: np.ndarray, text: np.ndarray, keys: np.ndarr
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["part", "owners", "ranks", "sizes", "keys"])
 
 
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Deal 64-bit hashes to partitions, in ascending order."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+
+
+def pack(owner: np.ndarray, items: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Pack eight-byte ``items`` for the texts named by ``owner``, one row per target partition."""
+    order = np.argsort(owner.view(np.uint64), kind="stable")
+    owner, items = owner[order], items[order]
+    starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.empty(0, int)
+    ends, owner = np.append(starts, len(items)), owner[starts]
+    cut, rows = np.searchsorted(_part(owner.view(np.uint64), parts), np.arange(parts + 1)), []
+    for p in np.flatnonzero(np.diff(cut)).tolist():
+        a, b = cut[p], cut[p + 1]
+        rows.append((p, owner[a:b].tobytes(), np.diff(ends[a : b + 1]).astype(np.int32).tobytes(), items[ends[a] : ends[b]].tobytes()))
+    kinds = [pa.int32()] + [pa.binary()] * 3
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, kinds)], names=["part", "owners", "sizes", "items"])
+
+
+def gathered(packed: DataFrame, parts: int) -> DataFrame:
+    """Return ``owner, found``: all items packed for a text, in one row."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns: list[list[np.ndarray]] = [[], [], []]
+        for batch in batches:
+            for k, kind in enumerate((np.int64, np.int32, np.int64)):
+                columns[k] += [np.frombuffer(x.as_buffer(), kind) for x in batch.column(k + 1)]
+        if not columns[0]:
+            return
+        owner, sizes, items = (np.concatenate(c) for c in columns)
+        owner = np.repeat(owner, sizes)
+        order = np.argsort(owner, kind="stable")
+        owner, items = owner[order], items[order]
+        cut = np.append(np.flatnonzero(np.append(True, owner[1:] != owner[:-1])), len(owner))
+        for at in range(0, len(cut) - 1, 10_000):
+            edge = cut[at : at + 10_001]
+            found = [items[a:b].tobytes() for a, b in zip(edge[:-1].tolist(), edge[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(owner[edge[:-1]]), pa.array(found, pa.binary())], names=["owner", "found"])
+
+    return packed.repartitionById(parts, F.col("part")).mapInArrow(unpack, "owner long, found binary")
+
+
 def answer(sent: DataFrame, parts: int, matters: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Return ``owner, found``: the hashes of each text for which ``matters`` holds.
+    """Return, packed for each text, its hashes for which ``matters`` holds.
 
     ``matters(group, rank)`` sees all occurrences sorted by hash: the number of the group of
     equal hashes and the document id of each, and returns a flag for each.
@@ -67,27 +109,14 @@ def answer(sent: DataFrame, parts: int, matters: Callable[[np.ndarray, np.ndarra
         keys = keys[order]
         group = np.cumsum(np.append(False, keys[1:] != keys[:-1]))
         flag = matters(group, ranks[row])
-        keys, owner = keys[flag], owners[row[flag]]
-        order = np.argsort(owner, kind="stable")
-        keys, owner = keys[order], owner[order]
-        cut = np.append(np.flatnonzero(np.append(True, owner[1:] != owner[:-1])), len(owner)) if len(owner) else np.zeros(1, int)
-        for at in range(0, len(cut) - 1, 10_000):
-            edge = cut[at : at + 10_001]
-            found = [np.unique(keys[a:b]).tobytes() for a, b in zip(edge[:-1].tolist(), edge[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(owner[edge[:-1]]), pa.array(found, pa.binary())], names=["owner", "found"])
-
-    return sent.repartitionById(parts, F.col("part")).mapInArrow(reply, ANSWER)
-
+        yield pack(owners[row[flag]], keys[flag], parts)
 
-def gathered(answers: DataFrame) -> DataFrame:
-    """All answers to a text in one row."""
-    return answers.groupBy("owner").agg(F.collect_list("found").alias("found"))
+    return sent.repartitionById(parts, F.col("part")).mapInArrow(reply, PACKED)
 
 
 def found_keys(cell: pa.Scalar) -> np.ndarray:
     """The sorted hashes of one gathered answer."""
-    values = cell.as_py()
-    return np.unique(np.frombuffer(b"".join(values), np.uint64)) if values else np.empty(0, np.uint64)
+    return np.unique(np.frombuffer(cell.as_py() or b"", np.uint64))
 
 
 def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:

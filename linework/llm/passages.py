@@ -120,9 +120,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{path}/{name}")
 
     anchors = stored(answer(rows.select("owner", "rank", "text").mapInArrow(ask_anchors, SENT), parts, _several), "anchors")
-    near = rows.join(gathered(anchors), "owner").select("owner", "rank", "text", "found")
+    near = rows.join(gathered(anchors, parts), "owner").select("owner", "rank", "text", "found")
     windows = stored(answer(near.mapInArrow(ask_windows, SENT), parts, _earlier), "windows")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.join(gathered(windows), "owner", "left").select("doc_id", "text", "found").mapInArrow(
+    return rows.join(gathered(windows, parts), "owner", "left").select("doc_id", "text", "found").mapInArrow(
         remove, f"doc_id {kind}, n_words long, n_removed long, text string, kept_sha256 string"
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.buffers import SpanHash, as_buffers, slices
-from linework.llm.exchange import SENT, among, answer, found_keys, gathered, owner_key, partitions, send
+from linework.llm.exchange import PACKED, SENT, among, answer, found_keys, gathered, owner_key, pack, partitions, send
 from linework.llm.suffixes import common_prefixes
 from linework.session import work_dir
 
@@ -112,8 +113,8 @@ def _spans(starts: np.ndarray) -> np.ndarray:
     return np.column_stack([starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)] + WINDOW])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find the repeated spans of all pieces of one partition."""
+def _compare(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Find the repeated spans of all pieces of one partition and pack them for their texts."""
     places: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
     anchors: dict[int, dict[bytes, int]] = defaultdict(dict)
     for batch in batches:
@@ -139,16 +140,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if collection:
         order(collection)
 
-    found: dict[int, list[np.ndarray]] = defaultdict(list)
+    owners, found = [np.empty(0, np.int64)], [np.empty((0, 2), np.int64)]
     for piece, own in spans.items():
-        for owner, start in places[piece]:
-            found[owner].append(own + start)
-    owners = list(found)
-    for at in range(0, len(owners), 10_000):
-        part = owners[at : at + 10_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part, pa.int64()), pa.array([np.concatenate(found[o]).astype(np.int64).tobytes() for o in part], pa.binary())], names=["owner", "found"]
-        )
+        at = np.array(places[piece], np.int64)
+        found.append((own[None] + at[:, 1, None, None]).reshape(-1, 2))
+        owners.append(np.repeat(at[:, 0], 2 * len(own)))
+    yield pack(np.concatenate(owners), np.concatenate(found).ravel(), parts)
 
 
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -194,7 +191,7 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
             sizes, removed, runs, kept = np.diff(offsets), [], [], []
             for i, found in enumerate(batch.column(2).to_pylist()):
                 text = data[offsets[i] : offsets[i + 1]]
-                spans = np.frombuffer(b"".join(found or []), np.int64).reshape(-1, 2)
+                spans = np.frombuffer(found or b"", np.int64).reshape(-1, 2)
                 edge = np.zeros(len(text) + 1, np.int32)
                 np.add.at(edge, spans[:, 0], 1)
                 np.add.at(edge, spans[:, 1], -1)
@@ -216,10 +213,10 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{path}/{name}")
 
     anchors = stored(answer(rows.select("owner", "text").mapInArrow(ask, SENT), parts, _repeated), "anchors")
-    near = rows.join(gathered(anchors), "owner").select("owner", "text", "found")
+    near = rows.join(gathered(anchors, parts), "owner").select("owner", "text", "found")
     pieces = near.mapInArrow(cut, "part int, anchor long, owner long, start long, shift long, piece binary")
-    spans = stored(pieces.repartitionById(parts, F.col("part")).mapInArrow(_compare, "owner long, found binary"), "spans")
+    spans = stored(pieces.repartitionById(parts, F.col("part")).mapInArrow(partial(_compare, parts=parts), PACKED), "spans")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.join(gathered(spans), "owner", "left").select("doc_id", "text", "found").mapInArrow(
+    return rows.join(gathered(spans, parts), "owner", "left").select("doc_id", "text", "found").mapInArrow(
         remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     )
