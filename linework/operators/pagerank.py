@@ -101,10 +101,13 @@ def iterate(graph: DataFrame, n_vertices: int, start_round: int = 0, max_rounds:
             tol: float = 1e-6, damping: float = DAMPING, on_round=None, teleport: float = TELEPORT) -> RankState:
     """Run rounds ``start_round + 1 ..`` until every vertex moves by less than ``tol``.
 
-    ``on_round(round_number, graph)`` is called with each round's checkpointed
-    graph (page, links, rank, delta) and must run one action on it, such as
-    writing it out; the largest change is observed during that action, so a
-    round costs no separate aggregate.
+    The link lists are dealt by page once and stay where they are; only ranks and
+    per-page sums move between tasks, and only ranks are checkpointed each round.
+
+    ``on_round(round_number, graph)`` is called with each round's graph (page,
+    links, rank, delta) and must run one action on it, such as writing it out; the
+    largest change is observed during that action, so a round costs no separate
+    aggregate.
     """
     import uuid
 
@@ -113,20 +116,30 @@ def iterate(graph: DataFrame, n_vertices: int, start_round: int = 0, max_rounds:
     from linework.session import cut_lineage
 
     rounds, converged = start_round, False
-    current = graph.select("page", "links", "rank")
-    while rounds < max_rounds:
-        rounds += 1
-        current = cut_lineage(step(current, n_vertices, damping, teleport))
-        if on_round is not None:
-            seen = Observation(f"pagerank-{uuid.uuid4().hex}")
-            on_round(rounds, current.observe(seen, F.max("delta").alias("largest")))
-            largest = seen.get["largest"]
-        else:
-            largest = current.agg(F.max("delta")).first()[0]
-        if largest is None or largest < tol:
-            converged = True
-            break
-    return RankState(current, rounds, converged)
+    links, ranks = placed_links(graph), graph.select("page", "rank")
+    try:
+        while rounds < max_rounds and not converged:
+            rounds += 1
+            ranks = cut_lineage(step(links.join(ranks, "page"), n_vertices, damping, teleport).select("page", "rank", "delta"))
+            if on_round is not None:
+                seen = Observation(f"pagerank-{uuid.uuid4().hex}")
+                on_round(rounds, links.join(ranks, "page").observe(seen, F.max("delta").alias("largest")))
+                largest = seen.get["largest"]
+            else:
+                largest = ranks.agg(F.max("delta")).first()[0]
+            converged = largest is None or largest < tol
+        return RankState(cut_lineage(links.join(ranks, "page")), rounds, converged)
+    finally:
+        links.unpersist()
+
+
+def placed_links(graph: DataFrame) -> DataFrame:
+    """The link lists, kept by page in as many partitions as a shuffle has.
+
+    The fixed number keeps adaptive execution from dealing them anew for each join.
+    """
+    parts = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return graph.select("page", "links").repartition(parts, "page").sortWithinPartitions("page").persist()
 
 
 def ranked_graph_line(page: str = "page", rank: str = "rank", links: str = "links"):

@@ -160,3 +160,34 @@ def test_small_and_large_ranks_are_written_as_plain_decimals(spark):
     graph = spark.createDataFrame([("a", 0.0001, ["b"]), ("b", 12345678.0, []), ("c", 0.15, [])], "page string, rank double, links array<string>")
     lines = [r[0] for r in graph.select(pr.ranked_graph_line()).collect()]
     assert lines == ["a 0.0001 b", "b 12345678.0", "c 0.15"]
+
+
+def test_a_round_moves_ranks_but_no_link_lists(spark, small):
+    import re
+
+    graph = pr.initial_graph(*(f(spark, small) for f in (pages.parse_page_links, pages.parse_initial_ranks)))
+    links = pr.placed_links(graph)
+    links.count()
+    ranks = spark.createDataFrame(graph.select("page", "rank").collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        after = pr.step(links.join(ranks, "page"), 10)
+        after.collect()
+        plan = after._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        links.unpersist()
+    depth = lambda line: len(re.match(r"[ :|+*-]*", line)[0])
+    lines, checked = plan.splitlines(), 0
+    for i, row in enumerate(lines):
+        if "InMemoryTableScan" in row and "links" in row:
+            above, level = [], depth(row)
+            for upper in reversed(lines[:i]):
+                if depth(upper) < level:
+                    above.append(upper)
+                    level = depth(upper)
+            join = next(k for k, u in enumerate(above) if "Join" in u)
+            assert not any("Exchange" in u for u in above[:join])
+            checked += 1
+    assert checked
