@@ -1,68 +1,51 @@
-"""Finding benchmark items inside documents with SimHash windows.
+"""Finding benchmark items inside documents.
 
-For an item of n words, every window of n words of every document gets a 48-bit
-SimHash over its word pairs.  Fingerprints are cut into three 16-bit blocks.  If two
-differ in at most 8 bits, one block differs in at most two, so a table of all block
-values within two bits of an item's finds every window within that radius.  Those
-windows are compared with the item by their weighted five-word shingles.
+An item of n words is compared with every window of n words of every document by their
+weighted five-word shingles.  A window as similar as asked holds at least that share of the
+item's shingles.  So the places where any item's shingles occur are looked up first, and
+only windows around enough of them are compared.  No similar window is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.llm.buffers import Words, as_buffers, mix, slices
+from linework.llm.buffers import Words, as_buffers, slices
+from linework.llm.exchange import among
 
-RADIUS = 8
-BLOCKS = 3
-BITS = 16 * BLOCKS
+SHINGLE = 5
 #: Items searched in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 20_000
-#: Words whose fingerprints are held at once.
-TILE = 1 << 15
-
-_FLIPS = np.array([0, *(1 << i for i in range(16)), *((1 << i) | (1 << j) for i, j in combinations(range(16), 2))], np.uint16)
-
-
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    """The fingerprint bits of each word pair, one row per pair."""
-    pair = mix(hashes[:-1] * np.uint64(0x9FB21C651E98DF25) + hashes[1:])
-    return np.unpackbits(np.ascontiguousarray(pair.view(np.uint8).reshape(-1, 8)[:, : BITS // 8]), axis=1)
 
 
 class _Items:
-    """Fingerprints and shingles of benchmark items, by their number of words."""
+    """Benchmark items with an index of their shingles."""
 
     def __init__(self, items: list[tuple[int, str]]):
         data, offsets = as_buffers(pa.array([t for _, t in items], pa.string()))
         words = Words(data, offsets, lower=True)
         hashes = words.hashes()
-        by_size = defaultdict(list)
-        for i, (name, _) in enumerate(items):
-            own = hashes[words.first[i] : words.first[i + 1]]
-            if len(own) >= 5:
-                by_size[len(own)].append((name, own))
-        self.longest = max(by_size, default=0)
-        self.groups = []
-        for size, group in sorted(by_size.items()):
-            prints = np.packbits([_bits(own).sum(axis=0) > (size - 1) // 2 for _, own in group], axis=-1).view(np.uint16)
-            near = np.zeros((BLOCKS, 1 << 16), bool)
-            for block in range(BLOCKS):
-                near[block, (prints[:, block, None] ^ _FLIPS).ravel()] = True
-            self.groups.append((size, prints, near, [(name, shingle_weights(own)) for name, own in group]))
+        at, keys = words.runs(hashes, SHINGLE)
+        item = np.searchsorted(words.first, at, side="right") - 1
+        self.names = [name for name, _ in items]
+        self.weights = {i: shingle_weights(hashes[words.first[i] : words.first[i + 1]]) for i in np.unique(item).tolist()}
+        self.holders = defaultdict(set)
+        for key, i in zip(keys.tolist(), item.tolist()):
+            self.holders[key].add(i)
+        self.keys = np.unique(keys)
 
 
 def shingle_weights(words: np.ndarray) -> Counter:
     """Five-word shingles of a word sequence with how often each occurs."""
     rows = words.tolist()
-    return Counter(zip(*(rows[k:] for k in range(5))))
+    return Counter(zip(*(rows[k:] for k in range(SHINGLE))))
 
 
 def weighted_similarity(a: Counter, b: Counter) -> float:
@@ -70,40 +53,37 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
     return shared / max(a.total() + b.total() - shared, 1)
 
 
+def _windows(places: list[int], size: int, least: int) -> Iterator[int]:
+    """Yield each start of ``size`` neighbours that hold ``least`` or more of the ascending ``places``."""
+    done = places[0] - size
+    for low, high in zip(places, places[least - 1 :]):
+        yield from range(max(high - size, done) + 1, low + 1)
+        done = max(done, low)
+
+
 def _search(texts: pa.Array, items: _Items, threshold: float) -> Iterator[tuple[int, int, float]]:
     """Yield ``(row, item_id, similarity)`` of the best window for each text and item."""
     data, offsets = as_buffers(texts)
-    for first, last in slices(offsets) if items.groups else ():
+    for first, last in slices(offsets) if len(items.keys) else ():
         begin = offsets[first]
         words = Words(data[begin : offsets[last]], offsets[first : last + 1] - begin, lower=True)
-        hashes, best = words.hashes(), {}
-        kind = np.min_scalar_type(items.longest)
-        ones, major = np.empty((TILE, BITS), kind), np.empty((TILE, BITS), bool)
-        for left in range(0, len(hashes), TILE):
-            part = hashes[left : left + TILE + items.longest]
-            count = min(TILE, len(hashes) - left)
-            sums = np.zeros((count + items.longest + 1, BITS), kind)
-            if len(part) > 1:
-                bits = _bits(part)[: len(sums) - 1]
-                np.cumsum(bits, axis=0, dtype=kind, out=sums[1 : len(bits) + 1])
-                sums[len(bits) + 1 :] = sums[len(bits)]
-            for size, prints, near, members in items.groups:
-                np.subtract(sums[size - 1 : size - 1 + count], sums[:count], out=ones[:count])
-                np.greater(ones[:count], (size - 1) // 2, out=major[:count])
-                blocks = np.packbits(major[:count].ravel()).view(np.uint16).reshape(-1, BLOCKS)
-                hit = near[0][blocks[:, 0]]
-                for block in range(1, BLOCKS):
-                    hit |= near[block][blocks[:, block]]
-                hit = np.flatnonzero(hit)
-                at, item = np.nonzero(np.bitwise_count(blocks[hit, None] ^ prints).sum(axis=-1) <= RADIUS)
-                for start, (name, weights) in zip((hit[at] + left).tolist(), (members[k] for k in item)):
-                    row = int(np.searchsorted(words.first, min(start + size // 2, len(hashes) - 1), side="right")) - 1
-                    own = hashes[max(start, words.first[row]) : min(start + size, words.first[row + 1])]
-                    likeness = weighted_similarity(shingle_weights(own), weights)
-                    if likeness >= threshold and likeness > best.get((row, name), 0):
-                        best[row, name] = likeness
-        for (row, name), likeness in best.items():
-            yield first + row, name, likeness
+        hashes, places = words.hashes(), defaultdict(list)
+        at, keys = words.runs(hashes, SHINGLE)
+        known = among(keys, items.keys)
+        at, keys = at[known], keys[known]
+        rows = np.searchsorted(words.first, at, side="right") - 1
+        for row, place, key in zip(rows.tolist(), at.tolist(), keys.tolist()):
+            for item in items.holders[key]:
+                places[row, item].append(place)
+        for (row, item), found in places.items():
+            weights = items.weights[item]
+            size = weights.total()
+            best = 0.0
+            for start in _windows(found, size, max(math.ceil(threshold * size - 1e-9), 1)):
+                own = hashes[max(start, words.first[row]) : min(start + size + SHINGLE - 1, words.first[row + 1])]
+                best = max(best, weighted_similarity(shingle_weights(own), weights))
+            if best and best >= threshold:
+                yield first + row, items.names[item], best
 
 
 def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:

@@ -144,6 +144,43 @@ def test_benchmark_items_are_found_and_their_documents_dropped(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [51, 52, 53]
 
 
+def test_edited_benchmark_items_are_found_like_by_comparing_every_window(spark):
+    """Invented items lose, change or gain words until they are about as similar as asked."""
+    rng = random.Random(12)
+    items, rows = [], []
+    for k in range(240):
+        item = words(rng, rng.choice([5, 9, 24, 40, 59, 100]))
+        copy, edits = list(item), rng.randint(0, max(len(item) // 10, 1))
+        spot = rng.randrange(len(item))
+        if k % 4 == 0:
+            copy = copy[: len(copy) - edits]
+        elif k % 4 == 1:
+            copy[spot : spot + edits] = words(rng, len(copy[spot : spot + edits]))
+        elif k % 4 == 2:
+            copy[spot:spot] = words(rng, edits)
+        else:
+            item = copy = (item[:6] * 20)[: len(item)]
+            copy = copy[edits:]
+        around = rng.choice([0, 30])
+        items.append((k, " ".join(item)))
+        rows.append((k, " ".join(words(rng, around) + copy + words(rng, around))))
+
+    def weights(w):
+        return Counter(zip(*(w[i:] for i in range(5))))
+
+    want = {}
+    for (k, item), (_, text) in zip(items, rows):
+        size, own, text = len(item.split()), weights(item.split()), text.split()
+        for start in range(-size, len(text)):
+            window = weights(text[max(start, 0) : max(start + size, 0)])
+            likeness = (own & window).total() / (own | window).total()
+            if likeness >= 0.75:
+                want[k, k] = max(likeness, want.get((k, k), 0))
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert 100 < len(want) < 230 and min(want.values()) < 0.77
+    assert {(r.doc_id, r.item_id): r.similarity for r in found.collect()} == pytest.approx(want)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     empty = docs.where("false")
     assert minhash.near_duplicates(empty).count() == 0
