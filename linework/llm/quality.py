@@ -18,10 +18,10 @@ BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Documents a source needs for limits of its own.
 OWN_LIMITS = 200
-#: Distances between the lower decile and the median that a text may lie above the median.
-SPREADS = 8
-#: Measures with what they may exceed the median by in any case.
-SLACK = {"symbols_per_word": 0.1, "repeated_lines": 0.35, "word_length": 3.0}
+#: Distances between the median and the upper decile that a text may lie above the upper decile.
+SPREADS = 3
+#: Measures with what they may exceed that by, so that one symbol or line does not decide on a short text.
+SLACK = {"symbols_per_word": 0.05, "repeated_lines": 0.2, "word_length": 0.5}
 
 
 def _repeated_words(words: Column) -> Column:
@@ -92,8 +92,8 @@ def apply_rules(docs: DataFrame) -> DataFrame:
 
     def limit(measure: str) -> Column:
         sketch = F.when(F.col("n") >= OWN_LIMITS, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5))
-        return (middle + SPREADS * (middle - low) + SLACK[measure]).alias(f"most_{measure}")
+        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
+        return (high + SPREADS * (high - middle) + SLACK[measure]).alias(f"most_{measure}")
 
     limits = both.select(F.col("s.lang").alias("for_lang"), F.col("source").alias("for_source"), *(limit(m) for m in SLACK))
     own = F.col("lang").eqNullSafe(F.col("for_lang")) & F.col("source").eqNullSafe(F.col("for_source"))

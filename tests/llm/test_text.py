@@ -75,6 +75,19 @@ def test_quality_counts_equal_plain_python_and_limits_follow_the_source(spark):
     assert quality.apply_rules(docs.where("false")).count() == 0
 
 
+def test_quality_limits_follow_the_tail_of_a_source(spark):
+    """Most texts of both made-up sources have no symbols, but in one of them tables are common."""
+    rng = random.Random(9)
+
+    def table() -> str:
+        return " ".join(w + " |" * (k % 3 == 0) for k, w in enumerate(invented(rng, 40)))
+
+    rows = [(i, " ".join(invented(rng, 40)), "en", source) for i, source in enumerate(["prose", "report"] * 250)]
+    rows += [(1000 + i, table(), "en", "report") for i in range(60)] + [(2000, table(), "en", "prose")]
+    kept = {r.doc_id for r in quality.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("kept").collect()}
+    assert set(range(1000, 1060)) <= kept and 2000 not in kept
+
+
 def test_pseudonyms_keep_formats_and_link_equal_values(spark):
     """All values are invented."""
     rows = [
