@@ -33,7 +33,7 @@ def send(owners: np.ndarray, ranks: np.ndarray, text: np.ndarray, keys: np.ndarr
     ``text`` gives the index of each key's text, ascending; ``owners`` and ``ranks`` hold
     the row key and the document id of each text.
     """
-    part = _part(keys, parts)
+    part = part_of(keys, parts)
     order = np.argsort(part, kind="stable")
     cut = np.searchsorted(part[order], np.arange(parts + 1))
     rows = []
@@ -46,7 +46,7 @@ def send(owners: np.ndarray, ranks: np.ndarray, text: np.ndarray, keys: np.ndarr
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["part", "owners", "ranks", "sizes", "keys"])
 
 
-def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     """Deal 64-bit hashes to partitions, in ascending order."""
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
@@ -57,7 +57,7 @@ def pack(owner: np.ndarray, items: np.ndarray, parts: int) -> pa.RecordBatch:
     owner, items = owner[order], items[order]
     starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.empty(0, int)
     ends, owner = np.append(starts, len(items)), owner[starts]
-    cut, rows = np.searchsorted(_part(owner.view(np.uint64), parts), np.arange(parts + 1)), []
+    cut, rows = np.searchsorted(part_of(owner.view(np.uint64), parts), np.arange(parts + 1)), []
     for p in np.flatnonzero(np.diff(cut)).tolist():
         a, b = cut[p], cut[p + 1]
         rows.append((p, owner[a:b].tobytes(), np.diff(ends[a : b + 1]).astype(np.int32).tobytes(), items[ends[a] : ends[b]].tobytes()))
@@ -88,11 +88,15 @@ def gathered(packed: DataFrame, parts: int) -> DataFrame:
     return packed.repartitionById(parts, F.col("part")).mapInArrow(unpack, "owner long, found binary")
 
 
-def answer(sent: DataFrame, parts: int, matters: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def answer(
+    sent: DataFrame, parts: int, matters: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    mark: Callable[[np.ndarray], np.ndarray] | None = None,
+) -> DataFrame:
     """Return, packed for each text, its hashes for which ``matters`` holds.
 
     ``matters(group, rank)`` sees all occurrences sorted by hash: the number of the group of
-    equal hashes and the document id of each, and returns a flag for each.
+    equal hashes and the document id of each, and returns a flag for each.  ``mark(group)``
+    gives bits to set in each answered hash.
     """
 
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +113,8 @@ def answer(sent: DataFrame, parts: int, matters: Callable[[np.ndarray, np.ndarra
         keys = keys[order]
         group = np.cumsum(np.append(False, keys[1:] != keys[:-1]))
         flag = matters(group, ranks[row])
+        if mark:
+            keys |= mark(group)
         yield pack(owners[row[flag]], keys[flag], parts)
 
     return sent.repartitionById(parts, F.col("part")).mapInArrow(reply, PACKED)

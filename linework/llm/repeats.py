@@ -1,10 +1,14 @@
 """Removing long byte strings that occur more than once in a corpus.
 
-Every 400-byte window has an anchor: its 32-byte string with the least hash.  Equal windows
-have equal anchors, so neighbouring windows with the same anchor travel together as one
-piece, and only pieces whose anchor occurs again are compared at all.  The partition that
-owns an anchor orders the suffixes of its distinct pieces column by column; neighbours with
-a long common prefix hold the repeats.  Identical pieces enter that order once.
+Every 400-byte window has an anchor: its 32-byte string with the least hash.  It also holds
+the 184 bytes before the anchor or the 184 bytes after it; anchor and longer side are its
+core.  Equal windows have equal cores, so neighbouring windows with the same core travel
+together as one piece, and only pieces whose core occurs again are compared at all.  The
+partition that owns a core orders the suffixes of its distinct pieces column by column;
+neighbours with a long common prefix hold the repeats.  Identical pieces enter that order once.
+
+A core that very many texts share would bring all their pieces to one task.  The windows
+around such a core are dealt out one by one instead, each by the hash of all its bytes.
 """
 
 from __future__ import annotations
@@ -20,18 +24,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.buffers import SpanHash, as_buffers, slices
-from linework.llm.exchange import PACKED, SENT, among, answer, found_keys, gathered, owner_key, pack, partitions, send
+from linework.llm.exchange import PACKED, SENT, among, answer, found_keys, gathered, owner_key, pack, part_of, partitions, send
 from linework.llm.suffixes import common_prefixes
 from linework.session import work_dir
 
 WINDOW = 400
 GRAM = 32
+#: Bytes on one side of the anchor that belong to the core.
+SIDE = (WINDOW - GRAM) // 2
 BLOCK_BYTES = 2 << 20
 #: Bytes that make one symbol of the suffix order, and the whole symbols of any window.
 SYMBOL = 8
 COMMON = (WINDOW - SYMBOL + 1) // SYMBOL
-#: Bytes of distinct pieces ordered at once; the pieces of one anchor stay together.
+#: Bytes of distinct pieces ordered at once; the pieces of one core stay together.
 COLLECTION_BYTES = 1 << 20
+#: Pieces of one core that are still compared together; they have at most ``COLLECTION_BYTES``.
+CROWD = COLLECTION_BYTES // (WINDOW + SIDE)
+#: The lowest bit of a core's hash tells whether it has more pieces than that.
+CROWDED = np.uint64(1)
 
 
 def _sliding_least(values: np.ndarray, size: int) -> np.ndarray:
@@ -46,10 +56,10 @@ def _sliding_least(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield ``(first, last, data, offsets, text, start, end, anchor, shift)`` for blocks of texts.
+    """Yield ``(first, last, data, offsets, text, start, end, core, shift)`` for blocks of texts.
 
-    A piece ``data[start:end]`` covers neighbouring windows of one text with one anchor,
-    which lies ``shift`` bytes after a whole number of symbols.
+    A piece ``data[start:end]`` covers neighbouring windows of one text with one core, whose
+    anchor lies ``shift`` bytes after a whole number of symbols.
     """
     data, offsets = as_buffers(texts)
     for first, last in slices(offsets, BLOCK_BYTES):
@@ -59,7 +69,8 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
             yield first, last, block, border, empty, empty, empty, np.empty(0, np.uint64), empty
             continue
         at = np.arange(len(block) - GRAM + 1)
-        grams = SpanHash(block)(at, at + GRAM)
+        spans = SpanHash(block)
+        grams = spans(at, at + GRAM)
         bits = np.uint64(max(int(len(block)).bit_length(), 1))
         place = (grams >> bits << bits) | at.astype(np.uint64)
         least = (_sliding_least(place, WINDOW - GRAM + 1) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
@@ -68,16 +79,45 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
         whole = window + WINDOW <= border[text + 1]
         window, least, text = window[whole], least[whole], text[whole]
         begins = np.ones(len(window), bool)
-        begins[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
+        late = least - window >= SIDE
+        begins[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (late[1:] != late[:-1])
         starts = np.flatnonzero(begins)
         stops = np.append(starts[1:], len(window)) - 1 if len(starts) else starts
-        yield first, last, block, border, text[starts], window[starts], window[stops] + WINDOW, grams[least[starts]], (least[starts] - window[starts]) % SYMBOL
+        anchor, late = least[starts], late[starts]
+        core = spans(anchor - SIDE * late, anchor + GRAM + SIDE * ~late) & ~CROWDED
+        yield first, last, block, border, text[starts], window[starts], window[stops] + WINDOW, core, (anchor - window[starts]) % SYMBOL
 
 
 def _repeated(group: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return np.bincount(group)[group] > 1 if len(group) else np.empty(0, bool)
 
 
+def _crowded(group: np.ndarray) -> np.ndarray:
+    return (np.bincount(group)[group] > CROWD) * CROWDED if len(group) else np.empty(0, np.uint64)
+
+
+def _single_windows(block: np.ndarray, owner: np.ndarray, begin: np.ndarray, start: np.ndarray, end: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Pack each window of the pieces ``block[start:end]`` by its hash; texts start at ``begin``."""
+    count = end - start - WINDOW + 1
+    piece = np.repeat(np.arange(len(start)), count)
+    at = np.arange(len(piece)) - (np.cumsum(count) - count - start)[piece]
+    keys = SpanHash(block)(at, at + WINDOW)
+    part = part_of(keys, parts)
+    order = np.argsort(part, kind="stable")
+    table = np.stack([keys.view(np.int64), owner[piece], at - begin[piece]])[:, order]
+    cut = np.searchsorted(part[order], np.arange(parts + 1))
+    used = np.flatnonzero(np.diff(cut))
+    none = np.zeros(len(used), np.int64)
+    return _routed(used, none, none, none, none - 1, [table[:, cut[p] : cut[p + 1]].tobytes() for p in used.tolist()])
+
+
+def _routed(part: np.ndarray, core: np.ndarray, owner: np.ndarray, start: np.ndarray, shift: np.ndarray, piece: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part.astype(np.int32)), pa.array(core.view(np.int64)), pa.array(owner), pa.array(start), pa.array(shift), pa.array(piece, pa.binary())],
+        names=["part", "core", "owner", "start", "shift", "piece"],
+    )
+
+
 def _shared_windows(pieces: list[bytes], shifts: list[int]) -> dict[int, np.ndarray]:
     """For each piece, where windows start that another piece has as well.
 
@@ -114,13 +154,20 @@ def _spans(starts: np.ndarray) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Find the repeated spans of all pieces of one partition and pack them for their texts."""
+    """Find the repeated spans of all pieces of one partition and pack them for their texts.
+
+    A negative shift marks packed single windows.
+    """
     places: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-    anchors: dict[int, dict[bytes, int]] = defaultdict(dict)
+    cores: dict[int, dict[bytes, int]] = defaultdict(dict)
+    single = [np.empty((3, 0), np.int64)]
     for batch in batches:
-        for anchor, owner, start, shift, piece in zip(*(batch.column(k).to_pylist() for k in range(1, 6))):
-            places[piece].append((owner, start))
-            anchors[anchor][piece] = shift
+        for core, owner, start, shift, piece in zip(*(batch.column(k).to_pylist() for k in range(1, 6))):
+            if shift < 0:
+                single.append(np.frombuffer(piece, np.int64).reshape(3, -1))
+            else:
+                places[piece].append((owner, start))
+                cores[core][piece] = shift
     spans = {piece: np.array([[0, len(piece)]]) for piece, at in places.items() if len(at) > 1}
 
     def order(collection: list[tuple[bytes, int]]) -> None:
@@ -130,7 +177,7 @@ def _compare(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
 
     collection: list[tuple[bytes, int]] = []
     held = 0
-    for group in anchors.values():
+    for group in cores.values():
         if len(group) > 1:
             collection += group.items()
             held += sum(map(len, group))
@@ -140,7 +187,14 @@ def _compare(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
     if collection:
         order(collection)
 
-    owners, found = [np.empty(0, np.int64)], [np.empty((0, 2), np.int64)]
+    keys, owner, start = np.concatenate(single, axis=1)
+    single.clear()
+    by_key = np.argsort(keys, kind="stable")
+    keys, again = keys[by_key], np.zeros(len(keys), bool)
+    again[1:] = keys[1:] == keys[:-1]
+    again[:-1] |= again[1:].copy()
+    again = by_key[again]
+    owners, found = [np.repeat(owner[again], 2)], [start[again, None] + np.array([0, WINDOW])]
     for piece, own in spans.items():
         at = np.array(places[piece], np.int64)
         found.append((own[None] + at[:, 1, None, None]).reshape(-1, 2))
@@ -163,27 +217,24 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners = batch.column(0).to_numpy()
-            for first, last, _, _, text, _, _, anchor, _ in _pieces(batch.column(1)):
-                yield from send(owners[first:last], owners[first:last], text, anchor, parts)
+            for first, last, _, _, text, _, _, core, _ in _pieces(batch.column(1)):
+                yield from send(owners[first:last], owners[first:last], text, core, parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners = batch.column(0).to_numpy()
-            for first, last, block, border, text, start, end, anchor, shift in _pieces(batch.column(1)):
-                edge, again = np.searchsorted(text, np.arange(last - first + 1)), np.zeros(len(text), bool)
+            for first, last, block, border, text, start, end, core, shift in _pieces(batch.column(1)):
+                edge = np.searchsorted(text, np.arange(last - first + 1))
+                again, crowded = np.zeros(len(text), bool), np.zeros(len(text), bool)
                 for i in range(last - first):
-                    own = slice(edge[i], edge[i + 1])
-                    again[own] = among(anchor[own], found_keys(batch.column(2)[first + i]))
-                text, start, end, anchor, shift = (x[again] for x in (text, start, end, anchor, shift))
+                    own, found = slice(edge[i], edge[i + 1]), found_keys(batch.column(2)[first + i])
+                    again[own], crowded[own] = among(core[own], found), among(core[own] | CROWDED, found)
+                owner, begin = owners[first:last][text], border[text]
+                if crowded.any():
+                    yield _single_windows(block, *(x[crowded] for x in (owner, begin, start, end)), parts)
+                owner, begin, start, end, core, shift = (x[again] for x in (owner, begin, start, end, core, shift))
                 raw = block.tobytes()
-                part = ((anchor >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(part), pa.array(anchor.view(np.int64)), pa.array(owners[first:last][text]), pa.array(start - border[text]), pa.array(shift),
-                        pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary()),
-                    ],
-                    names=["part", "anchor", "owner", "start", "shift", "piece"],
-                )
+                yield _routed(part_of(core, parts), core, owner, start - begin, shift, [raw[a:b] for a, b in zip(start.tolist(), end.tolist())])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,9 +263,9 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    anchors = stored(answer(rows.select("owner", "text").mapInArrow(ask, SENT), parts, _repeated), "anchors")
-    near = rows.join(gathered(anchors, parts), "owner").select("owner", "text", "found")
-    pieces = near.mapInArrow(cut, "part int, anchor long, owner long, start long, shift long, piece binary")
+    cores = stored(answer(rows.select("owner", "text").mapInArrow(ask, SENT), parts, _repeated, _crowded), "cores")
+    near = rows.join(gathered(cores, parts), "owner").select("owner", "text", "found")
+    pieces = near.mapInArrow(cut, "part int, core long, owner long, start long, shift long, piece binary")
     spans = stored(pieces.repartitionById(parts, F.col("part")).mapInArrow(partial(_compare, parts=parts), PACKED), "spans")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.join(gathered(spans, parts), "owner", "left").select("doc_id", "text", "found").mapInArrow(

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linework.llm import decontamination, minhash, passages, repeats
@@ -113,6 +114,38 @@ def test_all_copies_of_long_strings_are_removed(docs, texts):
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
 
 
+def test_a_short_passage_in_many_texts_does_not_bring_them_together():
+    rng = random.Random(21)
+    footer = " ".join(words(rng, 60)).encode()[:200].decode(errors="ignore")
+    texts = pa.array([" ".join([*words(rng, 90), footer, *words(rng, 90)]) for _ in range(300)])
+    meet = Counter(core for found in repeats._pieces(texts) for core in found[7].tolist())
+    assert max(meet.values()) < 10
+
+
+def test_long_strings_in_a_crowd_of_texts_with_one_passage(spark):
+    """More invented texts than are compared together share 320 bytes, and some share more."""
+    rng = random.Random(22)
+    passage = "".join(rng.choices("abcdefgh ", k=320))
+    rows = []
+    for i in range(2500):
+        before, after = ("".join(rng.choices("aeiou ", k=150)) for _ in range(2))
+        if i % 50 == 1:
+            before, after = before[:-60] + rows[-1][1][90:150], after[:-50] + rows[-1][1][-50:]
+        if i % 50 == 2:
+            after = rows[-1][1][470:560] + after[90:]
+        rows.append((i, before + passage + after))
+    meet = Counter(core for found in repeats._pieces(pa.array([t for _, t in rows])) for core in found[7].tolist())
+    assert max(meet.values()) > repeats.CROWD
+    count = Counter(t[i : i + 400] for _, t in rows for i in range(len(t) - 399))
+    want = {}
+    for d, t in rows:
+        gone = {k for i in range(len(t) - 399) if count[t[i : i + 400]] > 1 for k in range(i, i + 400)}
+        want[d] = "".join(c for i, c in enumerate(t) if i not in gone)
+    got = repeats.drop_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == want
+    assert sum(len(want[d]) < len(t) for d, t in rows) >= 50
+
+
 def test_suffixes_are_ordered_with_their_common_prefixes():
     rng = random.Random(3)
     for _ in range(60):
