@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linework.llm import decontamination, minhash, packing, passages, pseudonyms, quality, repeats, token_planes, toxicity
+from linework.llm import decontamination, minhash, packing, passages, pseudonyms, quality, repeats, token_planes, toxicity, turn_trie, urls
 from linework.session import work_dir
 from linework.sources.tables import load_table
 
@@ -60,3 +61,24 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove all copies of long repeated strings and return a digest of what is left."""
     return repeats.drop_repeated_strings(load_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """List all beginnings that conversations share, with what they save and a digest of those that end there.
+
+    ``conversations`` has ``conv_id`` and ``turns``, as :func:`turn_trie.gather_turns` makes them.
+    """
+    nodes, ends = turn_trie.conversation_trie(conversations)
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256")
+    return nodes.join(turn_trie.end_digests(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"), digest
+    )
+
+
+#: Top-level domains, and languages of a site, with their verdicts.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block all pages by address, first by rules and then by vocabulary."""
+    return urls.judge_urls(load_table(spark, tables_dir, "pages"), URL_RULES)
