@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import decontamination, minhash, packing, passages, pseudonyms, quality, repeats, token_planes, toxicity, turn_trie, urls
+from linework.llm import decontamination, minhash, packing, passages, phrases, pseudonyms, quality, repeats, token_planes, toxicity, turn_trie, urls
 from linework.session import work_dir
 from linework.sources.tables import load_table
 
@@ -82,3 +82,8 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block all pages by address, first by rules and then by vocabulary."""
     return urls.judge_urls(load_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the 2,000 strongest phrases of each language in all documents."""
+    return phrases.mine_phrases(load_table(spark, tables_dir, "documents"))
