@@ -1,7 +1,7 @@
 """Fast bulk encoding with the ``tokenizers`` library.
 
 Natural text repeats its words, and both supported vocabularies cut texts at
-white space before merging.  Each distinct word is therefore encoded once per
+white space and punctuation before merging.  Each distinct word is therefore encoded once per
 worker and looked up afterwards; the ids are those of encoding the whole text.
 """
 
@@ -25,6 +25,10 @@ ENCODED_BYTES = 4 << 20
 #: Byte values of the white space at which texts are cut: blank and line feed.
 _CUT = np.zeros(256, bool)
 _CUT[[0x20, 0x0A]] = True
+#: Both vocabularies also cut between a letter and one of these, so ``word,`` is kept as two parts.
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK[[*b'!"#$%&()*+,-./:;<=>?@[]^_`{|}~\\']] = True
 #: White space of one byte; the second of two bytes (after 0xC2); all others have three.
 _SPACE1 = np.zeros(256, bool)
 _SPACE1[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = True
@@ -124,6 +128,7 @@ class WordEncoder:
         cut = _CUT[data]
         blanks = np.flatnonzero(cut)
         cut[blanks[_after_space(data, blanks)]] = False
+        cut[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
         pieces = pa.LargeBinaryArray.from_buffers(

@@ -17,7 +17,7 @@ from linework.llm.packing import pack_documents
 from linework.llm.token_planes import BLOCK_IDS, pack_planes, read_token_checksums, read_token_ids, unpack_planes, write_token_planes
 from linework.session import work_dir
 
-PIECES = ["a", "b", "é", "à", "Σ", " ", "  ", "\n", "\r\n", "\t", "　", "\x85", "\xa0", "1", "23", "!", "'s", "́", "漢", "<|endoftext|>", "\x1c"]
+PIECES = ["a", "b", "é", "à", "Σ", " ", "  ", "\n", "\r\n", "\t", "　", "\x85", "\xa0", "1", "23", "!", "'s", "́", "漢", "<|endoftext|>", "\x1c", ",", "</", "-x", "\\[", "_", "don't"]
 
 
 def vocabulary(name: str) -> str:
