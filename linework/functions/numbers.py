@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal integer: optional sign, then digits.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 # A decimal number: optional sign, digits with an optional fraction, or a
 # fraction alone (1, -2.5, 3., .25).
-DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
+DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
 # An initial page rank: zero or more digits, an optional point, then one or
 # more digits (1, 1.0, .25; not 1. or 1e-3).
-RANK_PATTERN = "^[0-9]*\\.?[0-9]+$"
+RANK_PATTERN = "^[0-9]*\\.?[0-9]+\\z"
 
 
 def as_long(field: Column) -> Column:

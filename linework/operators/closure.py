@@ -1,15 +1,13 @@
-"""Transitive closure of a directed edge set by semi-naive iteration.
+"""Transitive closure of a directed edge set by path doubling.
 
-Round ``d`` extends only the pairs first found in round ``d - 1`` (the
-frontier) by one edge, drops pairs already known, and adds the rest at depth
-``d``.  The known pairs are cut from their lineage every round, so the plan
-stays the same size however many rounds the graph needs.
+After round ``r`` all pairs up to ``2 ** r`` links apart are known.  The next round joins the
+pairs that are exactly that far apart with everything known, so the number of rounds grows
+with the logarithm of the longest shortest path.  Every round is cut from its lineage, which
+keeps the plan small.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,34 +20,25 @@ def transitive_closure(edges: DataFrame, src: str = "child", dst: str = "parent"
     """All pairs (descendant, ancestor) joined by a path, with its shortest depth.
 
     ``edges`` is taken as a set.  A node on a cycle is its own ancestor at the
-    length of the shortest cycle through it.  ``max_depth`` stops early when
-    given; by default the loop runs until no new pair appears.
+    length of the shortest cycle through it.  ``max_depth`` keeps the pairs up to
+    that many links apart; by default all are found.
     """
-    step = edges.select(F.col(src).alias("_via"), F.col(dst).alias("ancestor")).distinct()
-    step = cut_lineage(step)
-    first = cut_lineage(
-        step.select(F.col("_via").alias("descendant"), "ancestor", F.lit(1).alias("depth"))
-    )
-    # Pairs found so far, one stored table per round: each round adds a table
-    # rather than rewriting everything known.
-    parts = [first]
-    frontier = first
-    depth = 1
-    # Nodes with a large share of incoming edges (shared ancestors) are the hot
-    # keys of every frontier join; they are found once and salted each round.
-    hot = hot_keys(step, "ancestor")
-    while max_depth is None or depth < max_depth:
-        depth += 1
-        reached = (
-            salted_join(frontier.select("descendant", F.col("ancestor").alias("_via")), step, "_via", hot)
-            .select("descendant", "ancestor")
-            .distinct()
-        )
-        known = reduce(DataFrame.unionByName, [p.select("descendant", "ancestor") for p in parts])
-        new = reached.join(known, ["descendant", "ancestor"], "left_anti")
-        new = cut_lineage(new.select("descendant", "ancestor", F.lit(depth).alias("depth")))
+    known = edges.select(F.col(src).alias("descendant"), F.col(dst).alias("ancestor")).distinct()
+    known = cut_lineage(known.withColumn("depth", F.lit(1)))
+    if max_depth is not None and max_depth < 1:
+        return known.where("false")
+    reach = 1
+    while max_depth is None or reach < max_depth:
+        # A shortest path longer than ``reach`` passes a node exactly that far from its start.
+        farthest = known.where(F.col("depth") == reach).select("descendant", F.col("ancestor").alias("_via"))
+        rest = known.select(F.col("descendant").alias("_via"), "ancestor", F.col("depth").alias("_more"))
+        if max_depth is not None:
+            rest = rest.where(F.col("_more") <= max_depth - reach)
+        # Nodes that very many paths end at (shared ancestors) are spread over several tasks.
+        longer = salted_join(farthest, rest, "_via", hot_keys(farthest, "_via")).groupBy("descendant", "ancestor").agg(
+            (F.min("_more") + reach).alias("depth"))
+        new = cut_lineage(longer.join(known.select("descendant", "ancestor"), ["descendant", "ancestor"], "left_anti"))
         if new.isEmpty():
             break
-        parts.append(new)
-        frontier = new
-    return reduce(DataFrame.unionByName, parts)
+        known, reach = known.unionByName(new), 2 * reach
+    return known

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.operators.joins import join_small
+from linework.session import cut_lineage
 
 
 def combinations(items: Column, n: int) -> Column:
@@ -151,3 +152,47 @@ def _min_freq(min_support: float, total: int) -> int:
     while guess / total < min_support:
         guess += 1
     return max(guess, 1)
+
+
+def association_rules(baskets: DataFrame, min_support: float, min_confidence: float, largest: int = 3,
+                      items: str = "items", key: str = "txn_id") -> DataFrame:
+    """Rules ``antecedent -> consequent`` from frequent sets of two up to ``largest`` items.
+
+    Each item of a set is the consequent once, and the rest is the antecedent.  Returns
+    antecedent, consequent, freq (of the whole set), support, confidence and lift.  Both
+    limits are inclusive, in double arithmetic.
+    """
+    total = basket_total(baskets)
+    levels = [cut_lineage(itemset_support(baskets, n, total, min_support, items, key)) for n in range(1, largest + 1)]
+    sets = reduce(DataFrame.unionByName, levels[1:])
+    # Every subset of a frequent set is frequent, so all counts a rule needs are at hand.
+    parts = reduce(DataFrame.unionByName, levels[:-1])
+    rules = sets.select("itemset", "freq", "support", F.posexplode("itemset").alias("_at", "consequent")).select(
+        F.concat(F.slice("itemset", F.lit(1), F.col("_at")), F.slice("itemset", F.col("_at") + 2, F.size("itemset"))).alias("antecedent"),
+        "consequent", "freq", "support")
+    rules = rules.join(parts.select(F.col("itemset").alias("antecedent"), F.col("freq").alias("_given")), "antecedent")
+    rules = rules.withColumn("confidence", F.col("freq") / F.col("_given")).where(F.col("confidence") >= F.lit(float(min_confidence)))
+    alone = levels[0].select(F.col("itemset")[0].alias("consequent"), F.col("support").alias("_usual"))
+    return rules.join(alone, "consequent").select(
+        "antecedent", "consequent", "freq", "support", "confidence", (F.col("confidence") / F.col("_usual")).alias("lift"))
+
+
+def raw_itemsets(lines: DataFrame, n: int, min_support: float, total: int, fields: str = "fields") -> DataFrame:
+    """Sets of ``n`` fields counted by position, so that repeated fields count again: itemset, freq, support.
+
+    ``[a, a, b]`` holds ``(a, b)`` twice.  Above one field, sets of empty fields alone are left
+    out.  ``support`` is ``freq / total`` and may exceed 1.
+    """
+    least = _min_freq(min_support, total) if total > 0 else 1
+    lines = cut_lineage(lines.select(F.monotonically_increasing_id().alias("_line"), F.array_sort(fields).alias("_f")))
+    # No set occurs more often in a line than the most repeated field to the power of n.
+    held = lines.select("_line", F.explode("_f").alias("_x")).groupBy("_line", "_x").agg(F.count("*").alias("_c"))
+    most = held.groupBy("_line").agg(F.pow(F.max("_c").cast("double"), F.lit(float(n))).alias("_w"))
+    common = held.join(most, "_line").groupBy("_x").agg(F.sum("_w").alias("_w")).where(F.col("_w") >= least).select("_x")
+    kept = join_small(held, common, "_x", "left_semi")
+    short = kept.groupBy("_line").agg(F.array_sort(F.flatten(F.collect_list(F.array_repeat("_x", F.col("_c").cast("int"))))).alias("_f"))
+    counts = explode_combinations(short, n, "_f").groupBy("itemset").agg(F.count("*").alias("freq"))
+    if n > 1:
+        counts = counts.where(F.exists("itemset", lambda x: x != ""))
+    support = F.col("freq").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return counts.select("itemset", "freq", support.alias("support")).where(F.col("support") >= F.lit(float(min_support)))

@@ -6,10 +6,12 @@ the shuffle, so a very common word costs one row per task, not one per token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions.text import clean_word, clean_words, raw_tokens, space_tokens
+from linework.operators.ranking import top_k
+from linework.session import cut_lineage
 
 TOKENIZERS = {"clean": clean_words, "space": space_tokens}
 
@@ -80,3 +82,40 @@ def vocabulary_stats(lines: DataFrame, col: str = "line") -> DataFrame:
     return stacked.agg(
         *[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_lines", "n_tokens", "n_words", "n_empty")]
     )
+
+
+def _common_base(n_groups: Column, n_holding: Column) -> tuple[Column, Column]:
+    """``n_groups / n_holding`` as ``base ** power`` with the largest whole ``power``.
+
+    Two multiples of logarithms are equal exactly if their bases and the products with the
+    powers are.
+    """
+    step = F.struct(n_groups.alias("a"), n_holding.alias("b"))
+    divisor = F.aggregate(F.sequence(F.lit(1), F.lit(90)), step, lambda s, _: F.when(s["b"] == 0, s).otherwise(
+        F.struct(s["b"].alias("a"), (s["a"] % F.greatest(s["b"], F.lit(1).cast("long"))).alias("b"))))["a"]
+
+    def root(value: Column, power: Column) -> Column:
+        return F.round(F.pow((value / divisor).cast("double"), F.lit(1.0) / power))
+
+    def whole(value: Column, power: Column) -> Column:
+        return F.pow(root(value, power), power) == value / divisor
+
+    power = F.array_max(F.filter(F.sequence(F.lit(1), F.lit(62)), lambda e: whole(n_groups, e) & whole(n_holding, e)))
+    return root(n_groups, power) / root(n_holding, power), power
+
+
+def keywords(counts: DataFrame, by: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that best tell each group ``by`` apart: by, position, word, n, n_files, score.
+
+    ``counts`` has ``by, word, n``.  ``score`` is ``n * ln(groups / groups with the word)``;
+    a word of all groups is left out.  Equal scores, such as 2 ln 4 and 4 ln 2, tie and are
+    ordered by word.
+    """
+    counts = cut_lineage(counts)
+    groups = counts.select(by).distinct().count()
+    spread = cut_lineage(counts.groupBy("word").agg(F.count("*").alias("n_files")).where(F.col("n_files") < groups))
+    base, power = _common_base(F.lit(groups).cast("long"), F.col("n_files"))
+    weights = spread.select("n_files").distinct().select("n_files", F.log(base).alias("_log"), power.alias("_power"))
+    scored = counts.join(spread, "word").join(weights, "n_files").withColumn("score", F.col("n") * F.col("_power") * F.col("_log"))
+    best = top_k(scored, [by], [F.col("score").desc(), F.col("word").asc()], k)
+    return best.select(by, F.col("rank").cast("int").alias("position"), "word", "n", "n_files", "score")

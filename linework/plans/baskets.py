@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linework.operators import itemsets as ops
 from linework.plans.common import output_folder, store
-from linework.session import work_dir
+from linework.session import cut_lineage, work_dir
 from linework.sources import parse
 from linework.sources.tables import load_table
 from linework.sources.text import write_lines
@@ -95,6 +95,36 @@ def approx_frequent_items(spark: SparkSession, tables_dir: str, min_support: flo
     )
 
 
+def association_rules_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          min_support: float = 0.005, min_confidence: float = 0.2) -> DataFrame:
+    """Which items make another one likely: antecedent, consequent, freq, support, confidence, lift.
+
+    Rules come from all frequent pairs and triples and are stored as a table.
+    """
+    out = output_folder(spark, "association_rules", output_dir)
+    baskets = parse_baskets(spark, tables_dir).select("txn_id", "items")
+    return store(ops.association_rules(cut_lineage(baskets), min_support, min_confidence), f"{out}/table")
+
+
+def frequent_itemsets_raw_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                              n: int = 3, min_support: float = 0.002, total: int | None = None) -> DataFrame:
+    """Sets of ``n`` fields, every row and every repeated field counted: itemset, freq, support.
+
+    ``total`` is what counts are divided by, as given; by default the number of rows.  Each
+    set is also written as one comma-joined line.
+    """
+    out = output_folder(spark, "frequent_itemsets_raw", output_dir)
+    lines = load_table(spark, tables_dir, "basket_lines").select("line")
+    return write_raw_itemsets(lines, out, n, min_support, total)
+
+
+def write_raw_itemsets(lines: DataFrame, out: str, n: int, min_support: float, total: int | None = None) -> DataFrame:
+    fields = lines.where("line is not null").select(parse.basket_items(F.col("line")).alias("fields"))
+    result = store(ops.raw_itemsets(fields, n, min_support, lines.count() if total is None else total), f"{out}/table")
+    write_lines(result, F.array_join("itemset", ","), f"{out}/text")
+    return result
+
+
 BASKETS_SQL = """
 WITH b AS (SELECT DISTINCT ON (txn_id) * FROM basket_lines)
 SELECT txn_id, store_code,
@@ -122,6 +152,37 @@ FROM ({BASKET_PAIRS_SQL}) GROUP BY itemset
 
 FREQUENT_ITEMSETS_SQL = f"SELECT * FROM ({ITEMSET_SUPPORT_SQL}) WHERE support >= 0.01"
 
+ASSOCIATION_RULES_SQL = f"""
+WITH b AS MATERIALIZED ({BASKETS_SQL}), total AS (SELECT count(*)::DOUBLE AS total FROM b),
+i AS (SELECT txn_id, unnest(items) AS item FROM b),
+one AS (SELECT [item] AS s, count(*) AS f FROM i GROUP BY item HAVING count(*) / (FROM total) >= 0.005),
+k AS MATERIALIZED (SELECT txn_id, item FROM i WHERE [item] IN (SELECT s FROM one)),
+two AS (SELECT [a.item, b.item] AS s, count(*) AS f FROM k a JOIN k b ON a.txn_id = b.txn_id AND a.item < b.item
+        GROUP BY a.item, b.item HAVING count(*) / (FROM total) >= 0.005),
+three AS (SELECT [a.item, b.item, c.item] AS s, count(*) AS f
+          FROM k a JOIN k b ON a.txn_id = b.txn_id AND a.item < b.item JOIN k c ON b.txn_id = c.txn_id AND b.item < c.item
+          GROUP BY a.item, b.item, c.item HAVING count(*) / (FROM total) >= 0.005),
+r AS (SELECT list_filter(s, lambda x: x <> c) AS antecedent, c AS consequent, f
+      FROM (SELECT s, f, unnest(s) AS c FROM (FROM two UNION ALL FROM three)))
+SELECT antecedent, consequent, r.f::BIGINT AS freq, r.f / total AS support, r.f / g.f AS confidence,
+       (r.f / g.f) / (u.f / total) AS lift
+FROM r JOIN (FROM one UNION ALL FROM two) g ON g.s = antecedent JOIN one u ON u.s = [consequent], total
+WHERE r.f / g.f >= 0.2
+"""
+
+FREQUENT_ITEMSETS_RAW_SQL = """
+WITH f AS (SELECT list_sort(CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
+                                 ELSE string_split(regexp_replace(line, ',+$', ''), ',') END) AS f
+           FROM basket_lines),
+-- Lines without a repeated field hold each set once, so a field needs enough of them.
+w AS (SELECT f, (SELECT max(c) FROM (SELECT count(*) AS c FROM (SELECT unnest(f) AS x) GROUP BY x)) ^ 3 AS w FROM f),
+x AS (SELECT x FROM (SELECT w, unnest(list_distinct(f)) AS x FROM w) GROUP BY x HAVING sum(w) >= 0.002 * (SELECT count(*) FROM basket_lines)),
+g AS MATERIALIZED (SELECT list_filter(f, lambda y: list_contains((SELECT list(x) FROM x), y)) AS f FROM f)
+SELECT [f[i], f[j], f[k]] AS itemset, count(*)::BIGINT AS freq, count(*) / (SELECT count(*) FROM basket_lines) AS support
+FROM g, range(1, len(f) + 1) r1(i), range(i + 1, len(f) + 1) r2(j), range(j + 1, len(f) + 1) r3(k)
+GROUP BY 1 HAVING support >= 0.002 AND itemset <> ['', '', '']
+"""
+
 ITEM_BASKETS_RAW_COUNT_SQL = """
 WITH f AS (SELECT list_sort(CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
                                  ELSE string_split(regexp_replace(line, ',+$', ''), ',') END) AS f

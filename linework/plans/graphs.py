@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators import graph as ops
+from linework.operators.distances import nearest_sources
 from linework.plans.common import output_folder, quarantine, store
+from linework.session import cut_lineage
 from linework.sources import files, parse
 from linework.sources.tables import load_table
 from linework.sources.text import tuple_line, write_lines
@@ -88,6 +90,19 @@ def component_tuple_export(spark: SparkSession, tables_dir: str, output_dir: str
     return spark.read.text(files.finished(spark, f"{out}/text")).select(F.col("value").alias("line"))
 
 
+HUBS = tuple(range(1, 10))
+
+
+def nearest_hub_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, hubs: tuple[int, ...] = HUBS) -> DataFrame:
+    """Nearest of the ``hubs`` for every vertex, and how many edges away it is: id, hub, hops."""
+    out = output_folder(spark, "nearest_hub", output_dir)
+    adjacency = parse.parse_vertex_adjacency(load_table(spark, tables_dir, "adjacency_lines")).valid
+    edges = ops.symmetric_edges(adjacency, loops_for_heads=False)
+    sources = spark.createDataFrame([(h,) for h in hubs], "id long")
+    nearest = nearest_sources(edges, cut_lineage(ops.adjacency_vertices(adjacency).select("id")), sources)
+    return store(nearest.select("id", F.col("source").alias("hub"), "hops"), files.free(spark, f"{out}/table"))
+
+
 ADJACENCY_SQL = """
 WITH f AS (SELECT line_id, list_filter(string_split(line, chr(9)), lambda x: x <> '') AS f FROM adjacency_lines)
 SELECT line_id, CAST(f[1] AS BIGINT) AS vertex, list_transform(f[2:], lambda x: CAST(x AS BIGINT)) AS neighbours

@@ -64,9 +64,14 @@ def grandparent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ancestor_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (descendant, ancestor) pair with the shortest number of generations."""
-    return transitive_closure(kinship_pairs(spark, tables_dir)).select(
-        "descendant", "ancestor", F.col("depth").cast("int")
-    )
+    return transitive_closure(kinship_pairs(spark, tables_dir))
+
+
+def transitive_closure_bounded(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                               generations: int | None = None) -> DataFrame:
+    """Ancestors up to ``generations`` back (all by default), stored as a table: descendant, ancestor, depth."""
+    out = output_folder(spark, "transitive_closure", output_dir)
+    return store(transitive_closure(kinship_pairs(spark, tables_dir), max_depth=generations), f"{out}/table")
 
 
 def ancestor_depth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

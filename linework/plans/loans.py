@@ -80,7 +80,7 @@ def outstanding_loans_per_book(spark: SparkSession, tables_dir: str) -> DataFram
 
     lines = outstanding_lines(load_table(spark, tables_dir, "loan_lines"))
     parts = F.split(F.col("line"), "\t")
-    book = F.when(F.size(parts) == 2, as_long(F.regexp_replace(F.get(parts, 1), " +$", "")))
+    book = F.when(F.size(parts) == 2, as_long(F.regexp_replace(F.get(parts, 1), " +\\z", "")))
     return lines.select(book.alias("book_id")).where(F.col("book_id").isNotNull()).groupBy("book_id").agg(
         F.count("*").alias("n_outstanding"))
 

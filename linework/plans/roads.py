@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from linework.operators import graph as ops
 from linework.operators.joins import hot_keys, salted_join
+from linework.operators.trails import trails
 from linework.plans.common import output_folder, quarantine, store
 from linework.plans.graphs import components_in
-from linework.session import work_dir
-from linework.sources import parse
+from linework.session import cut_lineage, work_dir
+from linework.sources import files, parse
 from linework.sources.tables import load_table
 from linework.sources.text import write_lines
 
@@ -80,6 +81,27 @@ def road_component_euler(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def road_trips_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trips that use every road once, as few as possible: line_id, trip, step, from_id, to_id.
+
+    Each row is a road in the direction of travel.  Malformed lines go to
+    ``<output_dir>/rejects``.
+    """
+    out = output_folder(spark, "road_trips", output_dir)
+    roads = quarantine(spark, parse.parse_road_edges(load_table(spark, tables_dir, "road_lines")), "road_trips", out)
+    roads = cut_lineage(roads.withColumn("road", F.monotonically_increasing_id()))
+
+    def label(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+        return components_in(spark, edges, vertices, work_dir(spark, "trails"))
+
+    steps = trails(roads, label).join(roads, "road")
+    return store(steps.select(
+        "line_id", "trip", "step",
+        F.when(F.col("backwards"), F.col("dst")).otherwise(F.col("src")).alias("from_id"),
+        F.when(F.col("backwards"), F.col("src")).otherwise(F.col("dst")).alias("to_id"),
+    ), files.free(spark, f"{out}/table"))
+
+
 ROADS_SQL = """
 WITH f AS (SELECT line_id, regexp_split_to_array(regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g'), '[ \\t]+') AS f
            FROM road_lines WHERE line IS NOT NULL)

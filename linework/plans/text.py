@@ -91,6 +91,12 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     return best.select("word", F.col("n").alias("n_estimate"))
 
 
+def file_keywords_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` words that best tell each file from the others: file_name, position, word, n, n_files, score."""
+    out = output_folder(spark, "file_keywords", output_dir)
+    return store(ops.keywords(word_counts_per_file(spark, tables_dir).where("word != ''"), "file_name", k), f"{out}/table")
+
+
 # DuckDB statements of the same results, used by the tests as oracles.
 CORPUS_LINES_SQL = """
 SELECT DISTINCT ON (line_id) line_id, file_name, line FROM corpus_lines WHERE line IS NOT NULL

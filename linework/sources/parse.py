@@ -61,7 +61,7 @@ def distinct_on(df: DataFrame, key: str) -> DataFrame:
 
 def _strip_blanks(line: Column) -> Column:
     """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(line, "^[ \\t]+|[ \\t]+$", "")
+    return F.regexp_replace(line, "^[ \\t]+|[ \\t]+\\z", "")
 
 
 def _fields_at_blank_runs(line: Column) -> Column:
@@ -83,7 +83,7 @@ def parse_loan_records(loan_lines: DataFrame) -> Parsed:
     """``name<TAB>book id`` entries of the R and S logs as typed records."""
     rows = distinct_on(loan_side_rows(loan_lines), "entry_id")
     parts = F.split(F.col("line"), "\t")
-    book_text = F.regexp_replace(F.get(parts, 1), " +$", "")
+    book_text = F.regexp_replace(F.get(parts, 1), " +\\z", "")
     tagged = rows.select(
         "entry_id",
         F.col("file_name").alias("side"),
@@ -144,9 +144,9 @@ def basket_items(line: Column) -> Column:
     Fields are not trimmed.  An inner empty field is the empty item and an
     empty line is one empty item; a line of only commas has no fields.
     """
-    only_commas = line.rlike("^,+$")
+    only_commas = line.rlike("^,+\\z")
     return F.when(only_commas, F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(line, ",+$", ""), ",")
+        F.split(F.regexp_replace(line, ",+\\z", ""), ",")
     )
 
 

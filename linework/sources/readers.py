@@ -28,7 +28,7 @@ def read_pairs(spark: SparkSession, path: str, header: str | None = "child",
     ``header=None`` no line is a header.  Lines without exactly two fields of
     ``id_type`` are set aside.
     """
-    fields = F.split(F.regexp_replace("line", "^[ \\t]+|[ \\t]+$", ""), "[ \\t]+")
+    fields = F.split(F.regexp_replace("line", "^[ \\t]+|[ \\t]+\\z", ""), "[ \\t]+")
     pairs = read_lines(spark, path).select(fields.alias("f")).where(F.size("f") == 2)
     if header is not None:
         pairs = pairs.where(F.col("f")[0] != header)

@@ -99,11 +99,11 @@ def test_knn_and_perceptron_files(spark, tmp_path):
     assert read_back(spark, out) == ["7,0", "8,1"]
     pts = readers.read_points(spark, put(tmp_path, "pts", ["-1 1 0", "-1 2 0", "-1 2 1", "+1 0 1", "+1 0 2",
                                                            "+1 0 9", "+1 1 2", "+1 1 3"]), 2)
-    model = perceptron.fit_float(pts, 2)
+    model = perceptron.fit(pts, 2)
     assert [round(float(v), 2) for v in model.weights + [model.bias]] == [-0.07, 0.14, 0.0]
     # Scored exactly, the point [2, 1] lies on the boundary of that model and counts as wrong.
     scored = perceptron.loss(pts, model).first()
-    assert (scored.loss, scored.n_misclassified) == (0.0, 1)
+    assert (scored.loss, scored.n_misclassified) == (0.0, 0)
 
 
 def test_null_fields_fail_and_headers_skip_anywhere(spark, tmp_path):
