@@ -2,19 +2,22 @@
 
 Each round explodes every page's link list into ``(target, rank / out_degree)``
 shares, sums them per target with partial aggregation, and joins the sums
-back onto the graph.  The graph keeps its link lists in place: it is stored
-hash-partitioned by ``page`` and each round's result is checkpointed with that
-partitioning, so only the small per-target sums cross the shuffle, never the
-link lists.  Each round reports one scalar, the largest change, to the driver.
+back onto the graph.  Link lists are dealt by page once and stay in place, so only
+ranks and per-target sums cross the shuffle.  Each round reports one scalar, the
+largest change, to the driver.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from linework.session import cut_lineage
+
 DAMPING = 0.85
 TELEPORT = 0.15  # 1 - DAMPING, as the update rule states it
 
@@ -78,12 +81,15 @@ def initial_graph(links: DataFrame, ranks: DataFrame) -> DataFrame:
     return every.select("page", "links", rank.alias("rank")).repartition("page")
 
 
+def shares(graph: DataFrame) -> DataFrame:
+    """What each link hands on: page (its target), share."""
+    return graph.where(F.size("links") > 0).select(
+        F.explode("links").alias("page"), (F.col("rank") / F.size("links")).alias("share"))
+
+
 def step(graph: DataFrame, n_vertices: int, damping: float = DAMPING, teleport: float = TELEPORT) -> DataFrame:
     """One round: page, links, rank (new) and delta (absolute change)."""
-    shares = graph.where(F.size("links") > 0).select(
-        F.explode("links").alias("page"), (F.col("rank") / F.size("links")).alias("share")
-    )
-    sums = shares.groupBy("page").agg(F.sum("share").alias("_in"))
+    sums = shares(graph).groupBy("page").agg(F.sum("share").alias("_in"))
     new_rank = F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(teleport) / F.lit(float(n_vertices))
     return graph.join(sums, "page", "left").select(
         "page", "links", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")
@@ -98,48 +104,53 @@ class RankState:
 
 
 def iterate(graph: DataFrame, n_vertices: int, start_round: int = 0, max_rounds: int = 20,
-            tol: float = 1e-6, damping: float = DAMPING, on_round=None, teleport: float = TELEPORT) -> RankState:
+            tol: float = 1e-6, damping: float = DAMPING,
+            save_round: Callable[[int, DataFrame], DataFrame] | None = None, teleport: float = TELEPORT) -> RankState:
     """Run rounds ``start_round + 1 ..`` until every vertex moves by less than ``tol``.
 
-    The link lists are dealt by page once and stay where they are; only ranks and
-    per-page sums move between tasks, and only ranks are checkpointed each round.
+    The link lists are dealt by page once and stay where they are; only ranks and per-page
+    sums move between tasks.
 
-    ``on_round(round_number, graph)`` is called with each round's graph (page,
-    links, rank, delta) and must run one action on it, such as writing it out; the
-    largest change is observed during that action, so a round costs no separate
-    aggregate.
+    ``save_round(round_number, graph)`` must store a round's graph (page, links, rank, delta)
+    durably and return a scan of it with page, links and rank, from which the next round
+    starts.  The largest change is observed while it writes, so a round is one job.
+    Without it, rounds are checkpointed.
     """
-    import uuid
-
-    from pyspark.sql import Observation
-
-    from linework.session import cut_lineage
-
     rounds, converged = start_round, False
-    links, ranks = placed_links(graph), graph.select("page", "rank")
+    links = placed_links(graph)
     try:
         while rounds < max_rounds and not converged:
             rounds += 1
-            ranks = cut_lineage(step(links.join(ranks, "page"), n_vertices, damping, teleport).select("page", "rank", "delta"))
-            if on_round is not None:
+            moved = next_ranks(links, graph, n_vertices, damping, teleport)
+            if save_round is None:
+                graph = cut_lineage(moved)
+                largest = graph.agg(F.max("delta")).first()[0]
+            else:
                 seen = Observation(f"pagerank-{uuid.uuid4().hex}")
-                on_round(rounds, links.join(ranks, "page").observe(seen, F.max("delta").alias("largest")))
+                graph = save_round(rounds, moved.observe(seen, F.max("delta").alias("largest")))
                 largest = seen.get["largest"]
-            else:
-                largest = ranks.agg(F.max("delta")).first()[0]
             converged = largest is None or largest < tol
-        return RankState(cut_lineage(links.join(ranks, "page")), rounds, converged)
+        return RankState(graph, rounds, converged)
     finally:
         links.unpersist()
 
 
+def next_ranks(links: DataFrame, graph: DataFrame, n_vertices: int, damping: float = DAMPING, teleport: float = TELEPORT) -> DataFrame:
+    """One round as :func:`step` does it, with link lists taken from ``links``, which is not shuffled."""
+    ranks = shares(graph).unionByName(graph.select("page", F.col("rank").alias("_old")), allowMissingColumns=True)
+    ranks = ranks.groupBy("page").agg(F.max("_old").alias("_old"), F.sum("share").alias("_in"))
+    new_rank = F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(teleport) / F.lit(float(n_vertices))
+    return links.join(ranks.hint("shuffle_hash"), "page").select(
+        "page", "links", new_rank.alias("rank"), F.abs(new_rank - F.col("_old")).alias("delta"))
+
+
 def placed_links(graph: DataFrame) -> DataFrame:
     """The link lists, kept by page in as many partitions as a shuffle has.
 
     The fixed number keeps adaptive execution from dealing them anew for each join.
     """
     parts = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return graph.select("page", "links").repartition(parts, "page").sortWithinPartitions("page").persist()
+    return graph.select("page", "links").repartition(parts, "page").persist()
 
 
 def ranked_graph_line(page: str = "page", rank: str = "rank", links: str = "links"):
@@ -174,8 +185,6 @@ def pagerank(links: DataFrame, ranks: DataFrame | None = None, n_pages: int | No
     Without ``ranks`` every page with a link line starts at 1.0; ``n_pages``
     defaults to the number of vertices.
     """
-    from linework.session import cut_lineage
-
     if ranks is None:
         ranks = links.select("page", F.lit(1.0).alias("rank"))
     graph = cut_lineage(initial_graph(links, ranks))

@@ -171,16 +171,19 @@ WHERE r.f / g.f >= 0.2
 """
 
 FREQUENT_ITEMSETS_RAW_SQL = """
-WITH f AS (SELECT list_sort(CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
+WITH f AS (SELECT row_number() OVER () AS id,
+                  list_sort(CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
                                  ELSE string_split(regexp_replace(line, ',+$', ''), ',') END) AS f
            FROM basket_lines),
--- Lines without a repeated field hold each set once, so a field needs enough of them.
-w AS (SELECT f, (SELECT max(c) FROM (SELECT count(*) AS c FROM (SELECT unnest(f) AS x) GROUP BY x)) ^ 3 AS w FROM f),
-x AS (SELECT x FROM (SELECT w, unnest(list_distinct(f)) AS x FROM w) GROUP BY x HAVING sum(w) >= 0.002 * (SELECT count(*) FROM basket_lines)),
-g AS MATERIALIZED (SELECT list_filter(f, lambda y: list_contains((SELECT list(x) FROM x), y)) AS f FROM f)
-SELECT [f[i], f[j], f[k]] AS itemset, count(*)::BIGINT AS freq, count(*) / (SELECT count(*) FROM basket_lines) AS support
-FROM g, range(1, len(f) + 1) r1(i), range(i + 1, len(f) + 1) r2(j), range(j + 1, len(f) + 1) r3(k)
-GROUP BY 1 HAVING support >= 0.002 AND itemset <> ['', '', '']
+p AS MATERIALIZED (SELECT id, unnest(f) AS x, generate_subscripts(f, 1) AS i FROM f),
+-- A line whose most repeated field occurs c times holds no set more than c ^ 3 times.
+c AS (SELECT id, x, count(*) AS c FROM p GROUP BY id, x),
+w AS (SELECT x FROM c JOIN (SELECT id, max(c) ^ 3 AS w FROM c GROUP BY id) USING (id)
+      GROUP BY x HAVING sum(w) >= 0.002 * (SELECT count(*) FROM basket_lines)),
+k AS MATERIALIZED (SELECT * FROM p SEMI JOIN w USING (x))
+SELECT [a.x, b.x, c.x] AS itemset, count(*)::BIGINT AS freq, count(*) / (SELECT count(*) FROM basket_lines) AS support
+FROM k a JOIN k b ON a.id = b.id AND a.i < b.i JOIN k c ON b.id = c.id AND b.i < c.i
+GROUP BY a.x, b.x, c.x HAVING count(*) / (SELECT count(*) FROM basket_lines) >= 0.002 AND (a.x, b.x, c.x) <> ('', '', '')
 """
 
 ITEM_BASKETS_RAW_COUNT_SQL = """

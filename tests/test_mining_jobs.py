@@ -30,9 +30,10 @@ def test_rules_include_both_limits(spark):
     assert got[("b",), "a"].lift == pytest.approx(rule.lift)
 
 
-def test_rules_of_tables_match_sql(spark, small, odd):
+def test_rules_and_raw_itemsets_of_tables_match_sql(spark, small, odd):
     for tables in (small, odd):
         assert_matches_sql(baskets.association_rules_job(spark, tables), tables, baskets.ASSOCIATION_RULES_SQL)
+        assert_matches_sql(baskets.frequent_itemsets_raw_job(spark, tables), tables, baskets.FREQUENT_ITEMSETS_RAW_SQL)
 
 
 def test_raw_itemsets_count_positions(spark, tmp_path):

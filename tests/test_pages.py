@@ -8,6 +8,7 @@ import pytest
 
 from linework.operators import pagerank as pr
 from linework.plans import pages
+from linework.session import cut_lineage
 from tests.conftest import assert_matches_sql, bag
 
 
@@ -168,11 +169,11 @@ def test_a_round_moves_ranks_but_no_link_lists(spark, small):
     graph = pr.initial_graph(*(f(spark, small) for f in (pages.parse_page_links, pages.parse_initial_ranks)))
     links = pr.placed_links(graph)
     links.count()
-    ranks = spark.createDataFrame(graph.select("page", "rank").collect())
+    graph = cut_lineage(graph)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        after = pr.step(links.join(ranks, "page"), 10)
+        after = pr.next_ranks(links, graph, 10)
         after.collect()
         plan = after._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     finally:
