@@ -3,12 +3,13 @@
 Fixed rules reject only texts that are bad in any corpus.  All other limits come from
 mergeable quantile sketches of each language and source: a text is rejected if a measure
 lies far above what is usual there.  Sources with few texts use their language's merged
-sketch.  Everything is built from SQL functions.
+sketch.  A sketch counts values in bins that grow by two percent, so it is the same however
+the texts are dealt to tasks.  Everything is built from SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.session import work_dir
@@ -22,6 +23,18 @@ OWN_LIMITS = 200
 SPREADS = 3
 #: Measures with what they may exceed that by, so that one symbol or line does not decide on a short text.
 SLACK = {"symbols_per_word": 0.05, "repeated_lines": 0.2, "word_length": 0.5}
+#: Growth from one bin of a sketch to the next, and the bin of the value 0.
+GROWTH, ZERO = 1.02, -100_000
+
+
+def _quantiles(bins: DataFrame, group: list[str], shares: tuple[float, ...]) -> DataFrame:
+    """Per ``group`` and measure: ``n`` and the array ``at`` of its quantiles, from counts per bin."""
+    by = Window.partitionBy(*group, "measure")
+    up_to = F.sum("n").over(by.orderBy("bin"))
+    counted = bins.withColumn("up_to", up_to).withColumn("all", F.sum("n").over(by))
+    value = F.when(F.col("bin") == ZERO, 0.0).otherwise(F.pow(F.lit(GROWTH), F.col("bin") + 0.5))
+    return counted.groupBy(*group, "measure").agg(
+        F.max("all").alias("n"), F.array(*(F.min(F.when(F.col("up_to") >= F.col("all") * q, value)) for q in shares)).alias("at"))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -82,20 +95,25 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     measures(docs).select(
         "*", failed.alias("base_failed"), (F.col("n_symbols") / n).alias("symbols_per_word"),
         (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("repeated_lines"), (F.col("word_chars") / n).alias("word_length"),
-    ).write.parquet(path)
-    measured = docs.sparkSession.read.parquet(path)
-
-    sound = measured.where("not base_failed")
-    sketches = sound.groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in SLACK))
-    by_language = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in SLACK))
-    both = sketches.alias("s").join(by_language.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
-
-    def limit(measure: str) -> Column:
-        sketch = F.when(F.col("n") >= OWN_LIMITS, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
-        return (high + SPREADS * (high - middle) + SLACK[measure]).alias(f"most_{measure}")
-
-    limits = both.select(F.col("s.lang").alias("for_lang"), F.col("source").alias("for_source"), *(limit(m) for m in SLACK))
+    ).write.parquet(f"{path}/measures")
+    measured = docs.sparkSession.read.parquet(f"{path}/measures")
+
+    def binned(measure: str) -> Column:
+        place = F.floor(F.log(measure) / F.log(F.lit(GROWTH))).cast("int")
+        return F.struct(F.lit(measure).alias("measure"), F.when(F.col(measure) > 0, place).otherwise(ZERO).alias("bin"))
+
+    values = measured.where("not base_failed").select("lang", "source", F.inline(F.array(*map(binned, SLACK))))
+    sketches = values.groupBy("lang", "source", "measure", "bin").agg(F.count("*").alias("n"))
+    merged = sketches.groupBy("lang", "measure", "bin").agg(F.sum("n").alias("n"))
+    own, all_sources = (_quantiles(bins, group, (0.5, 0.9)) for bins, group in ((sketches, ["lang", "source"]), (merged, ["lang"])))
+    same = F.col("s.lang").eqNullSafe(F.col("l.lang")) & (F.col("s.measure") == F.col("l.measure"))
+    at = F.when(F.col("s.n") >= OWN_LIMITS, F.col("s.at")).otherwise(F.col("l.at"))
+    slack = F.create_map(*(F.lit(x) for pair in SLACK.items() for x in pair))[F.col("s.measure")]
+    both = own.alias("s").join(all_sources.alias("l"), same)
+    most = both.select(F.col("s.lang").alias("for_lang"), F.col("source").alias("for_source"), "s.measure", (at[1] + SPREADS * (at[1] - at[0]) + slack).alias("most"))
+    # Stored, so that a repeated task compares with the same limits.
+    most.groupBy("for_lang", "for_source").agg(*(F.max(F.when(F.col("measure") == m, F.col("most"))).alias(f"most_{m}") for m in SLACK)).write.parquet(f"{path}/limits")
+    limits = docs.sparkSession.read.parquet(f"{path}/limits")
     own = F.col("lang").eqNullSafe(F.col("for_lang")) & F.col("source").eqNullSafe(F.col("for_source"))
     usual = F.lit(True)
     for measure in SLACK:

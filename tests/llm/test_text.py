@@ -75,6 +75,16 @@ def test_quality_counts_equal_plain_python_and_limits_follow_the_source(spark):
     assert quality.apply_rules(docs.where("false")).count() == 0
 
 
+
+def test_quality_verdicts_do_not_depend_on_how_texts_are_dealt(spark):
+    """Invented texts of one source, many of them near its limits."""
+    rng = random.Random(12)
+    rows = [(i, " ".join(w + "#" * (rng.random() < (rng.random() if i % 20 == 0 else 0.05)) for w in invented(rng, 30)), "en", "web") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    runs = [quality.apply_rules(docs.repartition(n)).where("kept").select("doc_id").toPandas()["doc_id"].sort_values().tolist() for n in (3, 3, 17)]
+    assert runs[0] == runs[1] == runs[2] and 3000 < len(runs[0]) < 6000
+
+
 def test_quality_limits_follow_the_tail_of_a_source(spark):
     """Most texts of both made-up sources have no symbols, but in one of them tables are common."""
     rng = random.Random(9)
