@@ -17,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.llm.buffers import mix
 from linework.llm.components import connected_components
+from linework.llm.exchange import partitions
 from linework.llm.runs import runs
 from linework.llm.shingles import shingle_sets
 from linework.session import work_dir
@@ -75,10 +76,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     bands[i], sketch[i] = b, s.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).slice(at, len(n)), pa.array(n, pa.int64()), pa.array(vertex, mask=n == 0),
+                    batch.column(0).slice(at, len(n)), batch.column(2).slice(at, len(n)), pa.array(n, pa.int64()), pa.array(vertex, mask=n == 0),
                     pa.array(bands, pa.list_(pa.int64())), pa.array(sketch, pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "vertex", "bands", "sketch"],
+                names=["doc_id", "text_key", "n_shingles", "vertex", "bands", "sketch"],
             )
             at += len(n)
 
@@ -113,23 +114,16 @@ def _confirm(percent: int):
     return check
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """Return ``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
-
-    Documents are linked when their sets of five-word shingles have a Jaccard similarity
-    of at least ``percent`` hundredths.  ``component_id`` is the smallest ``doc_id`` of
-    the component and ``kept`` marks the document with that id.  Texts without words
-    and nulls stay alone.  Repeated rows are one class and get equal results; a row
-    without ``doc_id`` takes part, and is kept only if its whole component has none.
-    """
+def _grouped(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """Return ``doc_id, text_key, n_shingles, component`` for each row; no words, no component."""
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", _text_key())
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    schema = "doc_id long, n_shingles long, vertex long, bands array<long>, sketch binary"
+    schema = "doc_id long, text_key long, n_shingles long, vertex long, bands array<long>, sketch binary"
     sketches = stored(docs.mapInArrow(_sketch, schema), "sketches")
     classes = sketches.where("vertex is not null").dropDuplicates(["vertex"])
     members = classes.select("vertex", F.explode("bands").alias("bucket"))
@@ -166,8 +160,24 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     placed = stored(placed.join(apart.select("bucket", "n"), "bucket"), "apart")
     found = connected_components(links.unionByName(stored(confirmed(_apart(placed, classes)), "more_links")))
 
-    joined = sketches.select("doc_id", "n_shingles", "vertex").join(found, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
-    joined = stored(joined, "joined")
+    joined = sketches.select("doc_id", "text_key", "n_shingles", "vertex").join(found, "vertex", "left")
+    return stored(joined.withColumn("component", F.coalesce("component", "vertex")).drop("vertex"), "joined")
+
+
+def _text_key() -> Column:
+    return F.xxhash64("text").alias("text_key")
+
+
+def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """Return ``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
+
+    Documents are linked when their sets of five-word shingles have a Jaccard similarity
+    of at least ``percent`` hundredths.  ``component_id`` is the smallest ``doc_id`` of
+    the component and ``kept`` marks the document with that id.  Texts without words
+    and nulls stay alone.  Repeated rows are one class and get equal results; a row
+    without ``doc_id`` takes part, and is kept only if its whole component has none.
+    """
+    joined = _grouped(docs, percent)
     least = joined.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return joined.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"),
@@ -177,12 +187,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Return one row of ``docs`` for each group of near duplicates, with all its columns.
 
-    The row with the smallest ``doc_id`` stays, and one of several with the same id.
-    Rows without an id stay.
+    The row with the smallest ``doc_id`` stays.  Different texts under one ``doc_id`` are
+    different documents.  Texts without words stay, once for each ``doc_id``; rows without an
+    id stay.
     """
-    kept = near_duplicates(docs, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    single = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    rows = _grouped(docs, percent).where("doc_id is not null")
+    least = rows.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("least"))
+    kept = least.select("least.*").unionByName(rows.where("component is null").select("doc_id", "text_key")).distinct()
+    kept = kept.withColumnsRenamed({"doc_id": "_kept_id", "text_key": "_kept_key"})
+    key = F.xxhash64(docs["text"])
+    single = docs.withColumn("_key", key).join(kept, (F.col("doc_id") == F.col("_kept_id")) & (F.col("_key") == F.col("_kept_key")), "left_semi")
+    return single.dropDuplicates(["doc_id", "_key"]).drop("_key").unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def _apart(placed: DataFrame, classes: DataFrame) -> DataFrame:
@@ -197,7 +212,8 @@ def _apart(placed: DataFrame, classes: DataFrame) -> DataFrame:
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "vertex", "part")
     dealt = dealt.join(classes.select("vertex", "bands", "sketch"), "vertex").select("bucket", "low", "high", "own", "vertex", "part", "bands", "sketch")
-    return dealt.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInArrow(_compare, "a long, b long")
+    # A fixed number of tasks: few bytes can mean many comparisons, which sizes do not show.
+    return dealt.repartition(partitions(placed.sparkSession), "bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInArrow(_compare, "a long, b long")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

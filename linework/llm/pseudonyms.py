@@ -9,7 +9,9 @@ from SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
@@ -25,6 +27,14 @@ ROUNDS = 8
 DATE_HALVES = (250, 292)
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key in the setting ``spark.linework.pseudonymKey``, or a new random one.
+
+    Values stay linked between runs only if the setting holds a key of your own.
+    """
+    return spark.conf.get("spark.linework.pseudonymKey", None) or secrets.token_hex(32)
+
+
 def permuted(value: Column, high: Column, low: Column, key: str) -> Column:
     """Keyed Feistel permutation of the whole numbers below ``high * low``."""
 

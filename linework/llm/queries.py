@@ -43,8 +43,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score_documents(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))
 
 
-def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "set your own key") -> DataFrame:
-    """Return all documents with personal values replaced by linked pseudonyms."""
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Return all documents with personal values replaced by linked pseudonyms.
+
+    Without a ``key`` it is that of :func:`pseudonyms.secret_key`.
+    """
+    key = key or pseudonyms.secret_key(spark)
     return pseudonyms.pseudonymise(load_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
 
 
