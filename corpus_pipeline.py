@@ -17,24 +17,34 @@ from linework.sources.tables import load_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Leave out documents that score as toxic; nulls and empty texts stay."""
     return toxicity.drop_toxic(docs, load_table(spark, tables_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates, and all without words."""
     return minhash.drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Leave out documents that hold a benchmark item; nulls and empty texts stay."""
     return decontamination.drop_leaked(docs, load_table(spark, tables_dir, "benchmark"))
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The key comes from the setting ``spark.linework.pseudonymKey``."""
-    key = spark.conf.get("spark.linework.pseudonymKey", "set your own key")
-    return pseudonyms.pseudonymise(docs, key).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal values and count ``n_chars`` again, if there is such a column.
+
+    The key comes from the setting ``spark.linework.pseudonymKey``; without it, each run has
+    its own.  Nulls and empty texts stay as they are.
+    """
+    changed = pseudonyms.pseudonymise(docs, pseudonyms.secret_key(spark))
+    if "n_chars" not in docs.columns:
+        return changed
+    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences; a null or empty text is its end mark alone."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
 
 
