@@ -16,8 +16,8 @@ import pyarrow as pa
 
 from linework.llm.buffers import as_buffers, slices
 
-#: Words remembered by one worker before it starts afresh, which bounds memory.
-REMEMBERED_WORDS = 600_000
+#: Words remembered by one worker; beyond that it keeps only those it needs now, which bounds memory.
+REMEMBERED_WORDS = 200_000
 
 #: Text encoded at once; a word that repeats in it is looked up once.
 ENCODED_BYTES = 4 << 20
@@ -83,6 +83,15 @@ class WordEncoder:
         self._at = np.zeros(1 << 16, np.int64)
         self._len = np.zeros(1 << 16, np.int64)
 
+    def _keep(self, words: list[bytes]) -> None:
+        """Forget all words but these."""
+        at = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+        size, start = self._len[at], self._at[at]
+        cut = np.append(0, np.cumsum(size))
+        ids = self._ids[np.repeat(start - cut[:-1], size) + np.arange(cut[-1])]
+        self._forget()
+        self._store(words, ids, cut)
+
     def _store(self, words: list[bytes], ids: np.ndarray, cut: np.ndarray) -> None:
         while self._used + len(ids) > len(self._ids):
             self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
@@ -137,7 +146,7 @@ class WordEncoder:
         ).dictionary_encode()
         words = pieces.dictionary.to_pylist()
         if len(self._known) + len(words) > REMEMBERED_WORDS:
-            self._forget()
+            self._keep([w for w in words if w in self._known])
         new = [w for w in words if w not in self._known]
         if new:
             self._learn(new)
