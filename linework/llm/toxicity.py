@@ -30,6 +30,8 @@ LEAST_EVIDENCE = 9
 #: Share of a voter's documents that must be toxic.
 LEAST_PRECISION = 0.8
 MAX_FEATURES = 2_000
+#: Documents returned at once by a filtering task.
+RETURNED_ROWS = 1_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -213,6 +215,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> Da
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_scores(batch.column(position), model) < threshold))
+            # Small pieces, so that no second copy of all texts of a batch is held.
+            for some in (batch.slice(at, RETURNED_ROWS) for at in range(0, len(batch), RETURNED_ROWS)):
+                yield some.filter(pa.array(_scores(some.column(position), model) < threshold))
 
     return docs.mapInArrow(clean, docs.schema)
