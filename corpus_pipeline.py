@@ -15,19 +15,31 @@ from linework.llm import decontamination, minhash, packing, pseudonyms, toxicity
 from linework.session import work_dir
 from linework.sources.tables import load_table
 
+#: Data handed to Python at once.  Spark's own limit is a number of rows, however long their texts are.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the memory of Python tasks for this session, unless it already has a bound of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that score as toxic; nulls and empty texts stay."""
+    bound_batches(spark)
     return toxicity.drop_toxic(docs, load_table(spark, tables_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and all without words."""
+    bound_batches(spark)
     return minhash.drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item; nulls and empty texts stay."""
+    bound_batches(spark)
     return decontamination.drop_leaked(docs, load_table(spark, tables_dir, "benchmark"))
 
 
@@ -45,6 +57,7 @@ def replace_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences; a null or empty text is its end mark alone."""
+    bound_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
 
 
