@@ -177,6 +177,19 @@ def association_rules(baskets: DataFrame, min_support: float, min_confidence: fl
         "antecedent", "consequent", "freq", "support", "confidence", (F.col("confidence") / F.col("_usual")).alias("lift"))
 
 
+def suggestions(baskets: DataFrame, rules: DataFrame, items: str = "items", key: str = "txn_id") -> DataFrame:
+    """Items that a basket lacks and its contents make likely: key, item, confidence.
+
+    A rule applies to baskets with its whole antecedent and without its consequent; the highest
+    confidence counts.  Rules meet baskets at their first item alone, so no subsets are formed.
+    """
+    rules = rules.select(F.col("antecedent")[0].alias("_first"), "antecedent", "consequent", "confidence")
+    held = baskets.select(key, F.col(items).alias("_items"), F.explode(items).alias("_first"))
+    applies = F.forall("antecedent", lambda x: F.array_contains("_items", x)) & ~F.array_contains("_items", F.col("consequent"))
+    return join_small(held, rules, "_first").where(applies).groupBy(key, F.col("consequent").alias("item")).agg(
+        F.max("confidence").alias("confidence"))
+
+
 def raw_itemsets(lines: DataFrame, n: int, min_support: float, total: int, fields: str = "fields") -> DataFrame:
     """Sets of ``n`` fields counted by position, so that repeated fields count again: itemset, freq, support.
 

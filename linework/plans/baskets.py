@@ -106,6 +106,15 @@ def association_rules_job(spark: SparkSession, tables_dir: str, output_dir: str
     return store(ops.association_rules(cut_lineage(baskets), min_support, min_confidence), f"{out}/table")
 
 
+def basket_suggestions_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                           min_support: float = 0.005, min_confidence: float = 0.2) -> DataFrame:
+    """Items to offer with each basket, by the rules of all baskets: txn_id, item, confidence."""
+    out = output_folder(spark, "basket_suggestions", output_dir)
+    baskets = cut_lineage(parse_baskets(spark, tables_dir).select("txn_id", "items"))
+    rules = store(ops.association_rules(baskets, min_support, min_confidence), f"{out}/rules")
+    return store(ops.suggestions(baskets, rules), f"{out}/table")
+
+
 def frequent_itemsets_raw_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                               n: int = 3, min_support: float = 0.002, total: int | None = None) -> DataFrame:
     """Sets of ``n`` fields, every row and every repeated field counted: itemset, freq, support.
@@ -170,6 +179,12 @@ FROM r JOIN (FROM one UNION ALL FROM two) g ON g.s = antecedent JOIN one u ON u.
 WHERE r.f / g.f >= 0.2
 """
 
+BASKET_SUGGESTIONS_SQL = f"""
+WITH baskets AS ({BASKETS_SQL}), rules AS MATERIALIZED ({ASSOCIATION_RULES_SQL})
+SELECT txn_id, consequent AS item, max(confidence) AS confidence
+FROM baskets, rules WHERE list_has_all(items, antecedent) AND NOT list_contains(items, consequent) GROUP BY ALL
+"""
+
 FREQUENT_ITEMSETS_RAW_SQL = """
 WITH f AS (SELECT row_number() OVER () AS id,
                   list_sort(CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]

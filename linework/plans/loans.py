@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.text import text_before_tab
+from linework.operators.matching import match_first_opened
 from linework.operators.relational import difference
 from linework.plans.common import output_folder, quarantine, store
 from linework.sources import parse
@@ -47,6 +48,22 @@ def outstanding_loans_per_student(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def loan_history_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each borrowing with the return that ended it: entry_id, name, book_id, borrowed_at, return_id, returned_at.
+
+    A return ends the oldest open loan of that name and book.  Entries are read by time, those
+    without one last; at equal times borrowings come first.  Without a return the book is still
+    out.  The table is stored, and malformed lines go to ``<output_dir>/rejects``.
+    """
+    out = output_folder(spark, "loan_history", output_dir)
+    entries = parse_loan_records(spark, tables_dir, out)
+    order = [F.col("logged_at").asc_nulls_last(), F.col("side").asc(), F.col("entry_id").asc()]
+    loans = match_first_opened(entries, ["name", "book_id"], F.col("side") == "R", order, ["entry_id", "logged_at"])
+    return store(loans.select(
+        "opened.entry_id", "name", "book_id", F.col("opened.logged_at").alias("borrowed_at"),
+        F.col("closed.entry_id").alias("return_id"), F.col("closed.logged_at").alias("returned_at")), f"{out}/table")
+
+
 LOAN_DIFFERENCE_SQL = """
 SELECT line FROM loan_lines WHERE file_name = 'R' AND line IS NOT NULL
 EXCEPT

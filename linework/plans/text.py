@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators import text as ops
+from linework.operators.typos import likely_typos
 from linework.plans.common import output_folder, store
+from linework.session import cut_lineage
 from linework.sources.parse import distinct_on
 from linework.sources.tables import load_table
 from linework.sources.text import delimited, tuple_line, write_lines
@@ -98,6 +100,14 @@ def file_keywords_job(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 
 # DuckDB statements of the same results, used by the tests as oracles.
+def likely_typos_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                     min_length: int = 5, ratio: int = 10) -> DataFrame:
+    """Likely misspellings and their corrections, case ignored: word, n, correction, n_correction."""
+    out = output_folder(spark, "likely_typos", output_dir)
+    counts = word_counts(spark, tables_dir, "clean").where("word != ''").groupBy(F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+    return store(likely_typos(cut_lineage(counts), min_length, ratio), f"{out}/table")
+
+
 CORPUS_LINES_SQL = """
 SELECT DISTINCT ON (line_id) line_id, file_name, line FROM corpus_lines WHERE line IS NOT NULL
 """
@@ -112,6 +122,13 @@ WORD_COUNT_CLEAN_SQL = f"""
 SELECT word, count(*)::BIGINT AS n FROM ({CLEAN_WORDS_SQL}) GROUP BY word
 """
 
+LIKELY_TYPOS_SQL = f"""
+WITH c AS MATERIALIZED (SELECT lower(word) AS word, count(*)::BIGINT AS n FROM ({CLEAN_WORDS_SQL}) WHERE word <> '' GROUP BY 1)
+SELECT w.word, any_value(w.n) AS n, arg_min(k.word, (-k.n, k.word)) AS correction, max(k.n) AS n_correction
+FROM c w JOIN c k ON k.n >= 10 * w.n AND abs(length(k.word) - length(w.word)) <= 1
+WHERE length(w.word) >= 5 AND damerau_levenshtein(w.word, k.word) = 1 GROUP BY w.word
+"""
+
 WORD_COUNTS_PER_FILE_SQL = f"""
 SELECT file_name, word, count(*)::BIGINT AS n FROM ({CLEAN_WORDS_SQL}) GROUP BY file_name, word
 """
