@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linework.operators.joins import join_small
 from linework.operators.ordering import numbered
 from linework.session import cut_lineage
 
@@ -53,40 +54,52 @@ def pair_ends(roads: DataFrame) -> DataFrame:
     return cut_lineage(every.groupBy(_road("n").alias("k")).agg(F.min("vertex").alias("vertex"), F.min("end").alias("a"), F.max("end").alias("b")).drop("k"))
 
 
+def _roots(joins: DataFrame) -> DataFrame:
+    """Follow ``joins`` (trail, into) to the end: each trail and the one that takes it up at last."""
+    while True:
+        further = joins.select(F.col("trail").alias("into"), F.col("into").alias("then"))
+        joins = cut_lineage(joins.select("trail", "into").join(further, "into", "left").select(
+            "trail", F.coalesce("then", "into").alias("into"), F.col("then").isNotNull().alias("moved")))
+        if joins.where("moved").isEmpty():
+            return joins.drop("moved")
+
+
 def merge_trails(pairs: DataFrame) -> DataFrame:
     """Exchange partners until trails that share a vertex are one: vertex, a, b, trail.
 
-    In each round trails get random ranks.  A trail that ranks first wherever it meets others
-    stays, and every other one joins such a trail at one vertex, if it meets any.  No trail is
-    taken up twice, so each exchange joins different closed trails into one.
+    In each round trails get ranks.  Every trail that does not rank first wherever it meets
+    others joins a better one at one vertex.  Such joins never close a ring, so each exchange
+    joins different closed trails into one.  At first the longest trails lead, as most others
+    meet them; later ranks are random, so that at least half of the trails left go each round.
     """
     step = 0
     while True:
-        rank = F.struct(F.xxhash64("trail", F.lit(step)).alias("rank"), "trail")
         touch = cut_lineage(pairs.groupBy("vertex", "trail").agg(F.min(F.struct("a", "b")).alias("pair")))
+        if step == 0:
+            touch = join_small(touch, touch.groupBy("trail").agg((-F.count("*")).alias("size")), "trail")
+        rank = F.struct(F.col("size") if step == 0 else F.xxhash64("trail", F.lit(step)), "trail")
         first = touch.groupBy("vertex").agg(F.min(rank)["trail"].alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-        meets = cut_lineage(touch.join(first, "vertex"))
+        meets = cut_lineage(touch.select("vertex", "trail", "pair").join(first, "vertex"))
         if meets.isEmpty():
             return pairs
-        stays = meets.groupBy("trail").agg(F.max((F.col("first") != F.col("trail")).cast("int")).alias("beaten")).where("beaten = 0").select(F.col("trail").alias("first"))
-        joins = meets.where("first != trail").join(stays, "first").groupBy("trail").agg(F.min(F.struct("vertex", "pair", "first")).alias("at"))
-        joins = cut_lineage(joins.select("at.vertex", "at.pair", "trail", F.col("at.first").alias("first")))
-        hosts = meets.where("first = trail").join(joins.select("vertex").distinct(), "vertex", "left_semi").select("vertex", "pair", "trail", "first")
-        pairs = cut_lineage(_exchange(pairs, joins.unionByName(hosts), joins))
+        joins = cut_lineage(meets.where("first != trail").groupBy("trail").agg(F.min(F.struct("vertex", "pair", "first")).alias("at")).select(
+            "at.vertex", "at.pair", "trail", F.col("at.first").alias("into")))
+        hosts = meets.where("first = trail").join(joins.select("vertex").distinct(), "vertex", "left_semi")
+        exchanged = _exchange(pairs, joins.drop("into").unionByName(hosts.drop("first")))
+        pairs = cut_lineage(join_small(exchanged, _roots(joins), "trail", "left").select(
+            "vertex", "a", "b", F.coalesce("into", "trail").alias("trail")))
         step += 1
 
 
-def _exchange(pairs: DataFrame, members: DataFrame, joins: DataFrame) -> DataFrame:
+def _exchange(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Give each member's second end to the next member at its vertex, the last one's to the first."""
-    ring = cut_lineage(numbered(members.select("vertex", F.col("first").alias("trail"), "pair.a", "pair.b"), "vertex", "a"))
+    ring = cut_lineage(numbered(members.select("vertex", "trail", "pair.a", "pair.b"), "vertex", "a"))
     after = ring.select((F.col("n") - 1).alias("n"), F.col("vertex").alias("vertex_after"), F.col("a").alias("a_after"))
     linked = ring.join(after, "n", "left")
     inner = linked.where("vertex = vertex_after").select("vertex", F.col("a_after").alias("a"), "b", "trail")
     begins = ring.groupBy("vertex").agg(F.min("a").alias("a"))
     last = linked.where("vertex_after is null or vertex != vertex_after").select("vertex", "b", "trail").join(begins, "vertex")
-    moved = joins.select("trail", "first")
-    rest = pairs.join(ring.select("a"), "a", "left_anti").join(moved, "trail", "left")
-    rest = rest.select("vertex", "a", "b", F.coalesce("first", "trail").alias("trail"))
+    rest = pairs.join(ring.select("a"), "a", "left_anti").select("vertex", "a", "b", "trail")
     return rest.unionByName(inner).unionByName(last.select("vertex", "a", "b", "trail"))
 
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict, deque
 
 from linework.operators import graph as ops
+from linework.operators import trails as trail_ops
 from linework.operators.closure import transitive_closure
 from linework.operators.distances import nearest_sources
 from linework.operators.ordering import numbered
@@ -129,3 +130,13 @@ def test_bounded_closure_is_the_closure_up_to_that_depth(spark, small):
 def test_rows_are_numbered_in_order(spark):
     rows = numbered(spark.createDataFrame([(5,)] * 50 + [(3,), (9,)], "v long").repartition(5), "v").orderBy("n").collect()
     assert [(r.v, r.n) for r in rows] == [(v, i) for i, v in enumerate([3] + [5] * 50 + [9])]
+
+
+def test_one_exchange_joins_a_long_trail_with_all_short_ones_it_meets(spark, monkeypatch):
+    # Trail 0 passes 60 vertices; each has a loop of its own, which meets no other trail.
+    rows = [(v, 4 * v, 4 * v + 3, 0) for v in range(60)] + [(v, 1000 + 2 * v, 1001 + 2 * v, v + 1) for v in range(60)]
+    exchanges, exchange = [], trail_ops._exchange
+    monkeypatch.setattr(trail_ops, "_exchange", lambda *args: exchanges.append(1) or exchange(*args))
+    merged = trail_ops.merge_trails(spark.createDataFrame(rows, "vertex long, a long, b long, trail long")).collect()
+    assert len(exchanges) == 1 and {r.trail for r in merged} == {0}
+    assert sorted(e for r in merged for e in (r.a, r.b)) == sorted(e for r in rows for e in r[1:3])
