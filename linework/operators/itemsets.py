@@ -190,21 +190,50 @@ def suggestions(baskets: DataFrame, rules: DataFrame, items: str = "items", key:
         F.max("confidence").alias("confidence"))
 
 
+def _common_sets(sets: DataFrame, size: int, n: int, least: int) -> DataFrame:
+    """Drop sets of ``size`` fields that no set of ``n`` fields with ``least`` occurrences can hold.
+
+    In one line, each field added multiplies the occurrences by at most the line's most repeated field.
+    """
+    sets = sets.withColumn("_key", F.concat("_prefix", F.array("_last.x")))
+    bound = F.sum(F.col("_last.w") * F.pow(F.col("_most").cast("double"), F.lit(float(n - size))))
+    common = cut_lineage(sets.groupBy("_key").agg(bound.alias("_bound")).where(F.col("_bound") >= least).select("_key"))
+    return join_small(sets, common, "_key", "left_semi").drop("_key")
+
+
+def _one_more(sets: DataFrame) -> DataFrame:
+    """Join the sets of each line that differ in their last field alone to sets with one more field."""
+    alike = sets.groupBy("_line", "_most", "_prefix").agg(F.array_sort(F.collect_list("_last")).alias("_lasts"))
+    firsts = alike.select("_line", "_most", "_prefix", "_lasts", F.posexplode("_lasts").alias("_at", "_a"))
+    pairs = firsts.select("_line", "_most", "_prefix", "_a", F.explode(F.slice("_lasts", F.col("_at") + 1, F.size("_lasts"))).alias("_b"))
+    again = F.col("_a.x") == F.col("_b.x")
+    m = F.when(again, F.col("_a.m") + 1).otherwise(F.lit(1).cast("long"))
+    # Choosing m of c equal fields: each further one multiplies the ways by what is left and divides them by m.
+    ways = F.when(again, F.expr("_a.w * (_a.c - _a.m) div (_a.m + 1)")).otherwise(F.col("_a.w") * F.col("_b.c"))
+    last = F.struct(F.col("_b.x").alias("x"), F.col("_b.c").alias("c"), m.alias("m"), ways.alias("w"))
+    return pairs.where(~again | (F.col("_a.c") > F.col("_a.m"))).select(
+        "_line", "_most", F.concat("_prefix", F.array("_a.x")).alias("_prefix"), last.alias("_last"))
+
+
 def raw_itemsets(lines: DataFrame, n: int, min_support: float, total: int, fields: str = "fields") -> DataFrame:
     """Sets of ``n`` fields counted by position, so that repeated fields count again: itemset, freq, support.
 
     ``[a, a, b]`` holds ``(a, b)`` twice.  Above one field, sets of empty fields alone are left
     out.  ``support`` is ``freq / total`` and may exceed 1.
+
+    A line keeps each field once, with its count, and sets grow by one field at a time from
+    those that can still be frequent.
     """
     least = _min_freq(min_support, total) if total > 0 else 1
-    lines = cut_lineage(lines.select(F.monotonically_increasing_id().alias("_line"), F.array_sort(fields).alias("_f")))
-    # No set occurs more often in a line than the most repeated field to the power of n.
-    held = lines.select("_line", F.explode("_f").alias("_x")).groupBy("_line", "_x").agg(F.count("*").alias("_c"))
-    most = held.groupBy("_line").agg(F.pow(F.max("_c").cast("double"), F.lit(float(n))).alias("_w"))
-    common = held.join(most, "_line").groupBy("_x").agg(F.sum("_w").alias("_w")).where(F.col("_w") >= least).select("_x")
-    kept = join_small(held, common, "_x", "left_semi")
-    short = kept.groupBy("_line").agg(F.array_sort(F.flatten(F.collect_list(F.array_repeat("_x", F.col("_c").cast("int"))))).alias("_f"))
-    counts = explode_combinations(short, n, "_f").groupBy("itemset").agg(F.count("*").alias("freq"))
+    lines = cut_lineage(lines.select(F.monotonically_increasing_id().alias("_line"), F.col(fields).alias("_f")))
+    held = lines.select("_line", F.explode("_f").alias("x")).groupBy("_line", "x").agg(F.count("*").alias("c"))
+    # ``_last`` is the last field of a set, its count in the line and in the set, and the set's occurrences in the line.
+    last = F.struct("x", "c", F.lit(1).cast("long").alias("m"), F.col("c").alias("w"))
+    sets = held.groupBy("_line").agg(F.max("c").alias("_most"), F.collect_list(last).alias("_lasts")).select(
+        "_line", "_most", F.array().cast("array<string>").alias("_prefix"), F.explode("_lasts").alias("_last"))
+    for size in range(1, n):
+        sets = _one_more(_common_sets(sets, size, n, least))
+    counts = sets.groupBy(F.concat("_prefix", F.array("_last.x")).alias("itemset")).agg(F.sum("_last.w").alias("freq"))
     if n > 1:
         counts = counts.where(F.exists("itemset", lambda x: x != ""))
     support = F.col("freq").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")

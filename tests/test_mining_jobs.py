@@ -99,3 +99,12 @@ def test_choice_of_k_with_tied_distances_and_a_lonely_row(spark, small):
     assert knn.choose_k(table.where("false"), 2).count() == 0
     train = [(r.id, r.label, r.features) for r in vectors.parse_labelled_vectors(spark, small).where("role = 'train'").collect()]
     assert {r.k: r.n_correct for r in vectors.knn_choose_k_job(spark, small).collect()} == plain_choice(train, 15)
+
+
+def test_raw_itemsets_of_a_line_with_many_repeats(spark):
+    # 40 fields, 30 times each: 287 million choices of three positions, but only 11,480 different sets.
+    line = [f"f{i:02d}" for i in range(40)] * 30
+    got = itemsets.raw_itemsets(spark.createDataFrame([(line,), (["f00", "x"],)], "fields array<string>"), 3, 1.0, 2)
+    freq = {tuple(r.itemset): r.freq for r in got.collect()}
+    assert len(freq) == 11480
+    assert freq["f00", "f01", "f02"] == 27000 and freq["f00", "f00", "f01"] == 435 * 30 and freq["f07", "f07", "f07"] == 4060
