@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict, deque
 
 import pytest
@@ -70,6 +71,17 @@ def test_closure_matches_breadth_first_search(spark, small):
     assert got == brute_closure(pairs)
 
 
+def test_closure_beyond_shared_ancestors(spark):
+    # Made-up families: many people below two old ones, who have ancestors themselves and lie on cycles.
+    rng = random.Random(5)
+    pairs = [(f"p{i}", f"p{i + rng.randrange(1, 9)}") for i in range(60)] + [(f"p{i}", rng.choice(["old", "older"])) for i in range(0, 60, 4)]
+    pairs += [("old", "older"), ("older", "p50"), ("old", "top0"), ("older", "top2")] + [(f"top{i}", f"top{i + 1}") for i in range(6)]
+    edges = pairs_df(spark, pairs)
+    every = brute_closure(pairs)
+    assert bag(transitive_closure(edges, min_links=1).collect()) == every
+    assert bag(transitive_closure(edges, max_depth=5, min_links=1).collect()) == [row for row in every if row[2] <= 5]
+
+
 @pytest.mark.parametrize("name", ["outstanding_loans_per_student", "outstanding_loans_per_book", "parse_loan_records"])
 def test_loan_queries_match_sql(spark, medium, odd, name):
     sql = {"outstanding_loans_per_student": loans.OUTSTANDING_LOANS_PER_STUDENT_SQL,
