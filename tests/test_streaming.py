@@ -76,6 +76,20 @@ def test_word_count_upsert_is_idempotent(spark, tmp_path):
     assert {r.word: r.n for r in words.stored_word_counts(spark, store).collect()} == WANT
 
 
+def test_upsert_reads_each_day_alone(spark, tmp_path):
+    # Made-up lines: one lands just before midnight UTC, one is delivered twice, on two days.
+    rows = [(1, "a b", "2026-09-01 23:59:59"), (2, "b", "2026-09-02 00:00:00"), (3, "c c", "2026-09-04 12:00:00"), (1, "a b", "2026-09-04 13:00:00")]
+    lines = spark.createDataFrame(rows, "line_id long, line string, at string").select(
+        "line_id", "line", F.to_timestamp(F.concat("at", F.lit("+00:00"))).alias("loaded_at"))
+    folder = words.lines_by_day(lines, "loaded_at")
+    days = {day: sorted(r.line_id for r in spark.read.parquet(f"{folder}/day={day}").collect()) for day in ("2026-09-01", "2026-09-02", "2026-09-04")}
+    assert days == {"2026-09-01": [1], "2026-09-02": [2], "2026-09-04": [1, 3]}
+    lines.write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    for _ in range(2):
+        counts = words.word_count_upsert(spark, str(tmp_path), f"{tmp_path}/store")
+        assert {r.word: r.n for r in counts.collect()} == {"a": 1, "b": 2, "c": 2}
+
+
 def test_loan_merge_cancels_early_returns(spark, tmp_path):
     # Made-up loan lines: a return logged before its borrow still cancels it.
     rows = [("S", "Ann Bell\t1", dt.datetime(2026, 9, 1)), ("R", "Ann Bell\t1", dt.datetime(2026, 9, 2)),
